@@ -54,10 +54,31 @@ FROM enriched
 """
 
 
-def over_silver(body: str) -> str:
-    """Prefix a query with the silver sales CTE (and the valid subset ``v``)."""
-    return (f"WITH silver_sales AS ({SILVER_SALES_SQL}),\n"
-            f"v AS (SELECT * FROM silver_sales WHERE is_valid)\n{body}")
+SILVER_CUSTOMERS_SQL = r"""
+SELECT customer_id, name, region, tax_id, email, phone, city,
+       CAST(landed_at AS TIMESTAMP) AS updated_at, first_seen_at, versions
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY landed_at DESC, source_file DESC) AS rn,
+         CAST(min(landed_at) OVER (PARTITION BY customer_id) AS TIMESTAMP) AS first_seen_at,
+         CAST(count(DISTINCT source_file) OVER (PARTITION BY customer_id) AS BIGINT) AS versions
+  FROM customer_landing) WHERE rn = 1
+"""
+
+SILVER_PRODUCTS_SQL = r"""
+SELECT product_id, category, brand, CAST(landed_at AS TIMESTAMP) AS updated_at
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY landed_at DESC, source_file DESC) AS rn
+  FROM product_landing) WHERE rn = 1
+"""
+
+
+def over_silver(body: str, *extra: str) -> str:
+    """Prefix a query with the silver sales CTE, its valid subset ``v`` and, on
+    request, the ``silver_customers`` and ``silver_products`` CTEs."""
+    ctes = [f"silver_sales AS ({SILVER_SALES_SQL})", "v AS (SELECT * FROM silver_sales WHERE is_valid)"]
+    known = {"silver_customers": SILVER_CUSTOMERS_SQL, "silver_products": SILVER_PRODUCTS_SQL}
+    ctes += [f"{name} AS ({known[name]})" for name in extra]
+    return "WITH " + ",\n".join(ctes) + "\n" + body
 
 
 # Cents of an amount, and a half-away-from-zero cent ratio.
@@ -77,20 +98,3 @@ SELECT customer_region, product_category, year, month,
        max(sold_at) AS last_sale_at
 FROM v GROUP BY ALL
 """)
-
-SILVER_CUSTOMERS_SQL = r"""
-SELECT customer_id, name, region, tax_id, email, phone, city,
-       CAST(landed_at AS TIMESTAMP) AS updated_at, first_seen_at, versions
-FROM (
-  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY landed_at DESC, source_file DESC) AS rn,
-         CAST(min(landed_at) OVER (PARTITION BY customer_id) AS TIMESTAMP) AS first_seen_at,
-         CAST(count(DISTINCT source_file) OVER (PARTITION BY customer_id) AS BIGINT) AS versions
-  FROM customer_landing) WHERE rn = 1
-"""
-
-SILVER_PRODUCTS_SQL = r"""
-SELECT product_id, category, brand, CAST(landed_at AS TIMESTAMP) AS updated_at
-FROM (
-  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY landed_at DESC, source_file DESC) AS rn
-  FROM product_landing) WHERE rn = 1
-"""

@@ -52,14 +52,16 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, salts: int = 16,
 
 
 def range_join(points: DataFrame, ranges: DataFrame, point: str, start: str, end: str,
-               bucket_seconds: int = 86_400, extra: Column | None = None) -> DataFrame:
+               bucket_seconds: int = 86_400, extra: Column | None = None,
+               broadcast_ranges_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Pair each point row with every range row where ``start <= point < end``.
 
     Ranges are cut into fixed time buckets and equi-joined to the point's bucket,
     so the join shuffles on the bucket number instead of comparing all pairs; a
     residual filter keeps exact matches. A range is copied once per bucket it
     spans, so the bucket width should be near the typical range length.
-    ``extra`` is an additional join condition between the two sides.
+    ``extra`` is an additional join condition between the two sides. The bucketed
+    ranges are broadcast when a count of the range table proves it small.
     """
     width = F.lit(bucket_seconds)
     pts = points.withColumn("__bucket", F.floor(F.unix_seconds(F.col(point)) / width))
@@ -67,7 +69,33 @@ def range_join(points: DataFrame, ranges: DataFrame, point: str, start: str, end
     # The end is exclusive: a range ending exactly on a bucket edge does not reach that bucket.
     last = F.floor((F.unix_micros(F.col(end)) - F.lit(1)) / F.lit(1_000_000) / width)
     rng = ranges.withColumn("__bucket", F.explode(F.sequence(first, last)))
+    if ranges.count() <= broadcast_ranges_rows:
+        rng = F.broadcast(rng)
     cond = (pts["__bucket"] == rng["__bucket"]) & (pts[point] >= rng[start]) & (pts[point] < rng[end])
     if extra is not None:
         cond = cond & extra
     return pts.join(rng, cond, "inner").drop(pts["__bucket"]).drop(rng["__bucket"])
+
+
+def skew_join(left: DataFrame, right: DataFrame, key: str, salts: int = 32,
+              hot_share: float = 0.01, how: str = "inner") -> DataFrame:
+    """Equi-join that splits only the hot keys of ``left`` over ``salts`` tasks.
+
+    Hot keys are those holding at least ``hot_share`` of the left rows; there are
+    at most ``1 / hot_share`` of them, so the list is broadcast with a proven size
+    bound. Left rows of a hot key get a salt from a hash of their own values
+    (repeatable when a task is retried); right rows of a hot key are copied once
+    per salt, all other rows keep salt 0. Every left row meets every right row of
+    its key exactly once, so the result equals the plain join.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("skew_join supports inner and left joins")
+    counts = left.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    threshold = left.select((F.count(F.lit(1)) * F.lit(hot_share)).alias("__t"))
+    hot = counts.where(F.col("__n") >= threshold.scalar()).select(key, F.lit(True).alias("__hot"))
+    hot = F.broadcast(hot)
+    salt_l = F.when(F.col("__hot"), F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salts)))
+    l2 = left.join(hot, key, "left").withColumn("__salt", F.coalesce(salt_l, F.lit(0)).cast("int")).drop("__hot")
+    fan = F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    r2 = right.join(hot, key, "left").withColumn("__salt", F.explode(fan)).drop("__hot")
+    return l2.join(r2, [key, "__salt"], how).drop("__salt")
