@@ -57,5 +57,6 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write header CSV part files (query results) to a new folder; NULL is an empty field."""
-    df.write.mode("errorifexists").option("header", True).option("nullValue", "") \
-        .option("emptyValue", '""').csv(path)
+    (df.write.mode("errorifexists").option("header", True).option("nullValue", "")
+     .option("emptyValue", '""').option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
