@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
@@ -18,16 +21,35 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
+def table_location(spark: SparkSession, name: str) -> str | None:
+    """The storage location of a catalog table (from ``DESCRIBE TABLE EXTENDED``)."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").where("col_name = 'Location'").collect()
+    return rows[0]["data_type"] if rows else None
+
+
+def _same_location(a: str | None, b: str) -> bool:
+    def norm(p: str) -> str:
+        for prefix in ("file://", "file:"):
+            if p.startswith(prefix):
+                p = p[len(prefix):]
+        return p.rstrip("/")
+    return a is not None and norm(a) == norm(b)
+
+
 def register_table(spark: SparkSession, name: str, path: str, source: str = "parquet") -> None:
     """Register an external table over ``path`` (schema and partitions discovered) and
     bring its partition list up to date.
 
-    Registering again only refreshes the partition list, so a writer can call this
-    after every append to make new partitions visible to readers of the name.
+    Registering the same location again only refreshes the partition list, so a
+    writer can call this after every append to make new partitions visible to
+    readers of the name. Registering a new location switches readers of the name
+    to it (the old entry is dropped; external data is never deleted).
     """
     database = name.split(".")[0] if "." in name else None
     if database:
         ensure_database(spark, database)
+    if spark.catalog.tableExists(name) and not _same_location(table_location(spark, name), path):
+        spark.sql(f"DROP TABLE {_quote(name)}")
     if not spark.catalog.tableExists(name):
         spark.catalog.createTable(name, path=path, source=source)
     refresh_partitions(spark, name)
@@ -44,6 +66,32 @@ def partition_columns(spark: SparkSession, name: str) -> list[str]:
     return [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
 
 
+def partition_specs(spark: SparkSession, name: str) -> list[dict]:
+    """Registered partitions as dicts of column -> value text (None for the default partition)."""
+    from urllib.parse import unquote
+    specs = []
+    for row in spark.sql(f"SHOW PARTITIONS {_quote(name)}").collect():
+        spec = {}
+        for part in row[0].split("/"):
+            key, value = part.split("=", 1)
+            value = unquote(value)
+            spec[key] = None if value == DEFAULT_PARTITION else value
+        specs.append(spec)
+    return specs
+
+
+def partition_values(spark: SparkSession, name: str, column: str) -> list:
+    return [s.get(column) for s in partition_specs(spark, name)]
+
+
+def drop_partition(spark: SparkSession, name: str, spec: dict) -> None:
+    """Remove one partition from the catalog; an external table keeps its files."""
+    def lit(v) -> str:
+        return "NULL" if v is None else "'" + str(v).replace("'", "''") + "'"
+    cols = ", ".join(f"`{k}` = {lit(v)}" for k, v in spec.items())
+    spark.sql(f"ALTER TABLE {_quote(name)} DROP IF EXISTS PARTITION ({cols})")
+
+
 def list_partitions(spark: SparkSession, name: str) -> DataFrame:
     """``SHOW PARTITIONS`` as a frame with one ``partition`` text column."""
     return spark.sql(f"SHOW PARTITIONS {_quote(name)}")
