@@ -27,8 +27,15 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     """
     keys = list(keys)
     payload = [c for c in (payload if payload is not None else df.columns) if c not in keys]
-    terms = [(F.col(o) if isinstance(o, str) else o).alias(f"__o{i}") for i, o in enumerate(order)]
-    best = F.max(F.struct(*terms, *[F.col(c) for c in payload])).alias("__best")
+    fields, named = [], set()
+    for i, o in enumerate(order):
+        if isinstance(o, str):
+            fields.append(F.col(o).alias(o))
+            named.add(o)
+        else:
+            fields.append(o.alias(f"__o{i}"))
+    fields += [F.col(c) for c in payload if c not in named]
+    best = F.max(F.struct(*fields)).alias("__best")
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"__best.{c}").alias(c) for c in payload])
 
 

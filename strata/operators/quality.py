@@ -116,16 +116,17 @@ def profile(df: DataFrame, columns: Sequence[str] | None = None,
             timestamp_format: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
     """Per column: rows, NULL count, exact distinct count, minimum and maximum as text.
 
-    One aggregation computes every measure for every column; minimum and
-    maximum use the column's own order (numbers numerically, text by code point,
-    timestamps in time) and are rendered as text afterwards.
+    Counts, minima and maxima of every column come from one aggregation, in the
+    column's own order (numbers numerically, text by code point, timestamps in
+    time). Distinct counts come from a second one over (column, value) pairs:
+    each row is unpivoted into one pair per column, pairs are deduplicated with a
+    map-side-combined hash aggregation, then counted per column.
     """
     cols = list(columns or df.columns)
     types = dict(df.dtypes)
     measures = [F.count(F.lit(1)).alias("__rows")]
     for i, c in enumerate(cols):
-        measures += [F.count(c).alias(f"__nn{i}"), F.count_distinct(c).alias(f"__d{i}"),
-                     F.min(c).alias(f"__min{i}"), F.max(c).alias(f"__max{i}")]
+        measures += [F.count(c).alias(f"__nn{i}"), F.min(c).alias(f"__min{i}"), F.max(c).alias(f"__max{i}")]
     one = df.agg(*measures)
 
     def text(c: Column, dtype: str) -> Column:
@@ -133,10 +134,19 @@ def profile(df: DataFrame, columns: Sequence[str] | None = None,
             return F.date_format(c, timestamp_format)
         return c.cast("string")
 
-    structs = [F.struct(F.lit(c).alias("column_name"), F.col("__rows").cast("bigint").alias("rows"),
+    # A lossless text key per column: distinct values stay distinct.
+    pairs = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("i"), F.col(c).cast("string").alias("v")) for i, c in enumerate(cols)
+    ])).alias("p")).select("p.i", "p.v").where(F.col("v").isNotNull())
+    distinct = pairs.distinct().groupBy("i").agg(F.count(F.lit(1)).alias("d"))
+
+    structs = [F.struct(F.lit(i).alias("i"), F.lit(c).alias("column_name"),
+                        F.col("__rows").cast("bigint").alias("rows"),
                         (F.col("__rows") - F.col(f"__nn{i}")).cast("bigint").alias("null_count"),
-                        F.col(f"__d{i}").cast("bigint").alias("distinct_count"),
                         text(F.col(f"__min{i}"), types[c]).alias("min_value"),
                         text(F.col(f"__max{i}"), types[c]).alias("max_value"))
                for i, c in enumerate(cols)]
-    return one.select(F.explode(F.array(*structs)).alias("p")).select("p.*")
+    per_col = one.select(F.explode(F.array(*structs)).alias("p")).select("p.*")
+    return per_col.join(distinct, "i", "left").select(
+        "column_name", "rows", "null_count", F.coalesce(F.col("d"), F.lit(0)).cast("bigint").alias("distinct_count"),
+        "min_value", "max_value")

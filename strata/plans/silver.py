@@ -45,7 +45,7 @@ def current_rows(extract: DataFrame, key: str, fields: list[str]) -> DataFrame:
     """Latest row per key of a dimension extract: latest landed_at, then greatest source_file."""
     keyed = extract.withColumn(key, as_long(extract, key))
     payload = [f for f in fields if f != key] + ["landed_at"]
-    return latest_per_key(keyed, [key], [F.col("landed_at"), F.col("source_file")], payload)
+    return latest_per_key(keyed, [key], ["landed_at", "source_file"], payload)
 
 
 def silver_customers(customer_landing: DataFrame) -> DataFrame:
