@@ -90,5 +90,9 @@ def stream_events_to_bronze(spark: SparkSession, source_path: str, schema: Struc
 
 
 def read_sink(spark: SparkSession, path: str) -> DataFrame:
-    """A streaming sink folder as a table (only committed files, via the metadata log)."""
-    return spark.read.parquet(path)
+    """A streaming sink folder as a table (only committed files, via the metadata log).
+
+    The ``ingest_date`` partition stays text.
+    """
+    df = spark.read.parquet(path)
+    return df.select(*[F.col(c).cast("string").alias(c) if c == "ingest_date" else F.col(c) for c in df.columns])
