@@ -320,7 +320,7 @@ def window_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers ranked by valid revenue within their region, gaps after ties."""
     per = (_valid(spark, tables_dir).groupBy("customer_region", "customer_id")
            .agg(F.sum(to_cents("amount")).alias("__cents")))
-    ranked = windows.rank_within(per, "customer_region", "__cents")
+    ranked = windows.rank_in_groups(per, ["customer_region"], "__cents")
     return ranked.select("customer_region", "customer_id", cents_to_money("__cents").alias("revenue"), "rank")
 
 
@@ -338,7 +338,7 @@ def window_dense_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     per = (_valid(spark, tables_dir).where(F.col("product_id").isNotNull())
            .groupBy("product_category", "product_id")
            .agg(F.sum("quantity").cast("bigint").alias("units")))
-    ranked = windows.rank_within(per, "product_category", "units", name="dense_rank", dense=True)
+    ranked = windows.rank_in_groups(per, ["product_category"], "units", name="dense_rank", dense=True)
     return ranked.select("product_category", "product_id", "units", "dense_rank")
 
 
@@ -358,7 +358,8 @@ def _by_time():
 
 def window_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each valid sale with the customer's previous sale time and the gap in days."""
-    out = windows.previous_and_next(_valid(spark, tables_dir), "customer_id", _by_time(), ["sold_at"])
+    v = _valid(spark, tables_dir).select("sale_id", "customer_id", "sold_at")
+    out = windows.neighbours(v, ["customer_id"], _by_time(), ["sold_at"])
     return out.select("sale_id", "customer_id", "sold_at", F.col("prev_sold_at"),
                       F.datediff(F.to_date("sold_at"), F.to_date("prev_sold_at")).cast("int").alias("gap_days"))
 
@@ -373,7 +374,8 @@ FROM (SELECT *, lag(sold_at) OVER (PARTITION BY customer_id ORDER BY sold_at, sa
 
 def window_lead(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each valid sale with the customer's next sale time and amount."""
-    out = windows.previous_and_next(_valid(spark, tables_dir), "customer_id", _by_time(), ["sold_at", "amount"])
+    v = _valid(spark, tables_dir).select("sale_id", "customer_id", "sold_at", "amount")
+    out = windows.neighbours(v, ["customer_id"], _by_time(), ["sold_at", "amount"])
     return out.select("sale_id", "customer_id", "sold_at", "next_sold_at", "next_amount")
 
 

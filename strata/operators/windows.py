@@ -89,3 +89,65 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
     return (laid.join(F.broadcast(offsets.select("__part", "__offset")), "__part")
             .withColumn(name, (F.col("__offset") + within + 1).cast("bigint"))
             .drop("__part", "__idx", "__offset"))
+
+
+def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]):
+    cond = None
+    for c in cols:
+        term = left[c].eqNullSafe(right[c])
+        cond = term if cond is None else cond & term
+    return cond
+
+
+def neighbours(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], cols: Sequence[str],
+               name: str = "__pos") -> DataFrame:
+    """Add ``prev_<c>`` and ``next_<c>``: the values of the previous and next row of the same group.
+
+    Equivalent to ``lag``/``lead`` over ``Window.partitionBy(group).orderBy(order)``,
+    but a group holding a large share of the rows is not put into one task: all
+    rows are numbered in (group, order) by a range-partitioned sort, and each row
+    meets its neighbour through an equi-join on the position, a key that is unique.
+    ``order`` must make the order total within each group.
+    """
+    full = [F.col(g).asc_nulls_first() for g in group_cols] + list(order)
+    pos = global_position(df, full, name)
+
+    def attach(frame: DataFrame, shift: int, prefix: str) -> DataFrame:
+        side = pos.select(F.col(name).alias("__npos"), *[F.col(g).alias(f"__g_{g}") for g in group_cols],
+                          *[F.col(c).alias(f"__v_{c}") for c in cols]).alias(f"__{prefix}")
+        base = frame.alias("__base")
+        cond = (F.col(f"__base.{name}") + F.lit(shift)) == F.col(f"__{prefix}.__npos")
+        for g in group_cols:
+            cond = cond & F.col(f"__base.{g}").eqNullSafe(F.col(f"__{prefix}.__g_{g}"))
+        joined = base.join(side, cond, "left")
+        return joined.select(*[F.col(f"__base.{c}").alias(c) for c in frame.columns],
+                             *[F.col(f"__{prefix}.__v_{c}").alias(f"{prefix}_{c}") for c in cols])
+
+    return attach(attach(pos, -1, "prev"), 1, "next")
+
+
+def rank_in_groups(df: DataFrame, group_cols: Sequence[str], value: str, name: str = "rank",
+                   dense: bool = False, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+    """Rank rows by ``value`` descending within groups (ties share a rank).
+
+    ``rank`` skips after ties, ``dense=True`` does not. Instead of one window
+    partition per group (a few huge tasks when groups are few and large), rows
+    are numbered by a range-partitioned sort on (group, value); a row's rank is
+    the position of the first row with its value minus the group's first
+    position, plus one. Those first positions come from aggregations.
+    """
+    from strata.operators.joins import broadcast_if_small
+    order = [F.col(g).asc_nulls_first() for g in group_cols] + [F.col(value).desc_nulls_last()]
+    keyed = list(group_cols) + [value]
+    if dense:
+        values = df.select(*keyed).distinct()
+        ranked = global_position(values, order, "__p")
+    else:
+        ranked = global_position(df.select(*keyed), order, "__p")
+    firsts = ranked.groupBy(*keyed).agg(F.min("__p").alias("__vfirst"))
+    starts = ranked.groupBy(*group_cols).agg(F.min("__p").alias("__gfirst"))
+    starts = broadcast_if_small(starts, max_rows=max_broadcast_rows)
+    per_value = firsts.join(starts, _null_safe_on(firsts, starts, group_cols), "inner").select(
+        *[firsts[c] for c in keyed], (firsts["__vfirst"] - starts["__gfirst"] + 1).cast("int").alias(name))
+    out = df.join(per_value, _null_safe_on(df, per_value, keyed), "inner")
+    return out.select(*[df[c] for c in df.columns], per_value[name])
