@@ -142,10 +142,20 @@ FROM silver_sales s JOIN silver_products p ON s.product_id = p.product_id
 
 
 def join_right(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every product with each of its silver sales; products never sold appear once."""
+    """Every product with each of its silver sales; products never sold appear once.
+
+    Planned as an inner join of sales with the (size-checked, broadcast) products
+    plus the products absent from the distinct sold product ids, which is the
+    right outer join without shuffling the sales on a possibly hot product id.
+    """
     s = tables.silver_sales(spark, tables_dir).select("product_id", "sale_id", "amount")
     p = tables.silver_products(spark, tables_dir).select("product_id", "category")
-    return s.join(p, "product_id", "right").select("product_id", "category", "sale_id", "amount")
+    p_small = broadcast_if_small(p, read_table(spark, tables_dir, tables.PRODUCT_LANDING))
+    sold = s.join(p_small, "product_id", "inner").select("product_id", "category", "sale_id", "amount")
+    sold_ids = s.where(F.col("product_id").isNotNull()).select("product_id").distinct()
+    unsold = p.join(sold_ids, "product_id", "left_anti").select(
+        "product_id", "category", F.lit(None).cast("bigint").alias("sale_id"), F.lit(None).cast("double").alias("amount"))
+    return sold.unionByName(unsold)
 
 
 JOIN_RIGHT_SQL = over_silver("""
@@ -184,8 +194,8 @@ FROM silver_customers c FULL JOIN per p ON c.customer_id = p.customer_id
 
 def join_semi(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers with at least one valid sale, each once."""
-    v = tables.valid_sales(spark, tables_dir).select("customer_id")
-    return tables.silver_customers(spark, tables_dir).join(v, "customer_id", "left_semi")
+    buyers = tables.valid_sales(spark, tables_dir).select("customer_id").distinct()
+    return tables.silver_customers(spark, tables_dir).join(buyers, "customer_id", "left_semi")
 
 
 JOIN_SEMI_SQL = over_silver("""
@@ -195,7 +205,8 @@ SELECT * FROM silver_customers c WHERE EXISTS (SELECT 1 FROM v WHERE v.customer_
 
 def join_anti(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orphan sales: customer id NULL or absent from every customer extract."""
-    known = read_table(spark, tables_dir, tables.CUSTOMER_LANDING).select("customer_id")
+    extracts = read_table(spark, tables_dir, tables.CUSTOMER_LANDING)
+    known = broadcast_if_small(extracts.select("customer_id").distinct(), extracts)
     s = tables.silver_sales(spark, tables_dir)
     return s.join(known, "customer_id", "left_anti").select(
         "sale_id", "customer_id", "sold_at", "amount", "is_valid")
