@@ -271,7 +271,7 @@ def dq_run_metrics(spark: SparkSession, tables_dir: str, lake_root: str | None =
     landed = read_table(spark, tables_dir, tables.SALE_LANDING)
     b_obs = Observation("bronze")
     append_partitioned(bronze.add_audit_columns(landed, now).observe(b_obs, F.count(F.lit(1)).alias("n")),
-                       layout.bronze_sales, ["ingest_date"])
+                       layout.bronze_sales, ["ingest_date"], constant_partition=True)
     bronze_rows = int(b_obs.get["n"])
     stored_bronze = spark.read.parquet(layout.bronze_sales)
     s_in = Observation("silver_in")

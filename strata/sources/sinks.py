@@ -18,15 +18,29 @@ def _sized(df: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *cols) if cols else df.hint("rebalance")
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """Even, size-based partitions with no key: for appends whose partition value is one constant."""
+    return df.hint("rebalance")
+
+
 def write_parquet(df: DataFrame, path: str, partition_cols: Sequence[str] = (),
                   mode: str = "append", max_records_per_file: int | None = None,
-                  dynamic_overwrite: bool = False, rebalance: bool = True) -> None:
+                  dynamic_overwrite: bool = False, rebalance: bool = True,
+                  constant_partition: bool = False) -> None:
     """Write Snappy Parquet, optionally partitioned.
 
     ``mode='append'`` adds files; ``mode='overwrite'`` replaces the whole table, or
     only the partitions present in ``df`` when ``dynamic_overwrite`` is set.
+    ``constant_partition`` says every row has the same partition value (a bronze
+    run's ingest date): rows are then spread evenly by size rather than by the
+    partition columns, which would put the whole run in one task.
     """
-    out = _sized(df, partition_cols) if rebalance else df
+    if not rebalance:
+        out = df
+    elif constant_partition:
+        out = _spread(df)
+    else:
+        out = _sized(df, partition_cols)
     writer = out.write.mode(mode).option("compression", "snappy")
     if dynamic_overwrite:
         writer = writer.option("partitionOverwriteMode", "dynamic")
@@ -38,9 +52,10 @@ def write_parquet(df: DataFrame, path: str, partition_cols: Sequence[str] = (),
 
 
 def append_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
-                       max_records_per_file: int | None = None) -> None:
+                       max_records_per_file: int | None = None, constant_partition: bool = False) -> None:
     """Append partitioned Parquet (bronze)."""
-    write_parquet(df, path, partition_cols, "append", max_records_per_file)
+    write_parquet(df, path, partition_cols, "append", max_records_per_file,
+                  constant_partition=constant_partition)
 
 
 def overwrite_table(df: DataFrame, path: str, partition_cols: Sequence[str] = (),

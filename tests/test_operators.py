@@ -51,9 +51,11 @@ def test_skew_join_equals_plain_join(spark):
     left = spark.createDataFrame([(i, 1 if i % 3 else i % 17, float(i)) for i in range(2000)],
                                  "id int, key int, amount double")
     right = spark.createDataFrame([(k, f"name{k}") for k in range(0, 17)], "key int, name string")
-    got = spark_rows(joins.skew_join(left, right, "key", salts=8, hot_share=0.05).select("id", "key", "name", "amount"))
+    got = spark_rows(joins.skew_join(left, right, "key", salts=8, hot_share=0.05, broadcast_rows=0).select("id", "key", "name", "amount"))
     want = spark_rows(left.join(right, "key").select("id", "key", "name", "amount"))
     assert got == want and len(got) == 2000
+    small = spark_rows(joins.skew_join(left, right, "key").select("id", "key", "name", "amount"))
+    assert small == want
 
 
 def test_range_join_equals_brute_force(spark):
