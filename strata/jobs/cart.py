@@ -136,3 +136,25 @@ SELECT s.sale_id, m.event_key, s.amount, m.total AS cart_total
 FROM silver_sales s JOIN msgs m ON s.sale_id = m.sale_id
 WHERE m.type = 'checkout'
 """)
+
+
+def cart_conversion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per session start date: sessions, and sessions reaching cart_add, checkout and payment."""
+    msgs = _messages(spark, tables_dir).where(F.col("session").isNotNull())
+    per = msgs.groupBy("session").agg(
+        F.to_date(F.min("ts")).alias("session_date"),
+        *[F.max((F.col("type") == t).cast("int")).alias(t) for t in ("cart_add", "checkout", "payment")])
+    return per.groupBy("session_date").agg(
+        F.count(F.lit(1)).cast("bigint").alias("sessions"),
+        *[F.count_if(F.col(t) == 1).cast("bigint").alias(f"with_{t}") for t in ("cart_add", "checkout", "payment")])
+
+
+CART_CONVERSION_FUNNEL_SQL = f"""
+WITH {_MSG_CTE},
+per AS (SELECT session, CAST(min(ts) AS DATE) AS session_date, bool_or(type = 'cart_add') AS a,
+               bool_or(type = 'checkout') AS c, bool_or(type = 'payment') AS p
+        FROM msgs WHERE session IS NOT NULL GROUP BY session)
+SELECT session_date, count(*) AS sessions, count(*) FILTER (WHERE a) AS with_cart_add,
+       count(*) FILTER (WHERE c) AS with_checkout, count(*) FILTER (WHERE p) AS with_payment
+FROM per GROUP BY session_date
+"""

@@ -57,3 +57,42 @@ SELECT coalesce(l.sale_id, s.sale_id) AS sale_id, l.log_total, coalesce(l.log_li
             WHEN abs(l.log_total - s.silver_amount) < 0.005 THEN 'match' ELSE 'mismatch' END AS status
 FROM l FULL JOIN s ON l.sale_id = s.sale_id
 """)
+
+
+def store_sync_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily sync failures per store, with the continuation lines each failure carries.
+
+    A continuation line is an indented line that follows a header line in the same
+    file; it belongs to the nearest header line above it. Lines are grouped per
+    file (one store and day), so the window holds one file's lines.
+    """
+    from pyspark.sql import Window
+    lines = read_table(spark, tables_dir, "pos_log_lines").select("source_file", "line_no", "line")
+    header = F.col("line").rlike(pos_logs.HEADER)
+    w = Window.partitionBy("source_file").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    owned = lines.withColumn("__owner", F.max(F.when(header, F.col("line_no"))).over(w))
+    continuation = owned.where(~header & F.col("line").rlike(r"^\s+\S")).groupBy("source_file", "__owner") \
+        .agg(F.count(F.lit(1)).alias("__cont"))
+    parsed = pos_logs.parse_lines(lines).where((F.col("level") == "ERROR") & (F.col("event") == "sync_failed"))
+    joined = parsed.join(continuation, (parsed["source_file"] == continuation["source_file"])
+                         & (parsed["line_no"] == continuation["__owner"]), "left")
+    return (joined.groupBy(F.col("store"), F.to_date("logged_at").alias("log_date"))
+            .agg(F.count(F.lit(1)).cast("bigint").alias("failures"),
+                 F.coalesce(F.sum("__cont"), F.lit(0)).cast("bigint").alias("continuation_lines")))
+
+
+STORE_SYNC_FAILURES_SQL = f"""
+WITH l AS (SELECT source_file, line_no, line,
+             regexp_matches(line, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}\\.[0-9]{{3}} (INFO|WARN|ERROR|DEBUG) +\\[S[0-9]+/T[0-9]+\\] [A-Za-z0-9_]+') AS is_header
+           FROM pos_log_lines),
+o AS (SELECT *, max(CASE WHEN is_header THEN line_no END) OVER (PARTITION BY source_file ORDER BY line_no
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS owner FROM l),
+c AS (SELECT source_file, owner, count(*) AS cont FROM o
+      WHERE NOT is_header AND regexp_matches(line, '^\\s+\\S') GROUP BY ALL),
+{_PARSE.strip()}
+SELECT h.store, CAST(TRY_CAST(h.ts AS TIMESTAMP) AS DATE) AS log_date, count(*) AS failures,
+       CAST(coalesce(sum(c.cont), 0) AS BIGINT) AS continuation_lines
+FROM parsed p LEFT JOIN c ON p.source_file = c.source_file AND p.line_no = c.owner
+WHERE h.level = 'ERROR' AND h.event = 'sync_failed'
+GROUP BY ALL
+"""

@@ -206,3 +206,27 @@ SELECT customer_id, CAST(landed_at AS TIMESTAMP) AS valid_from,
        name, region, tax_id, email, phone, city
 FROM s
 """
+
+
+# ---------------------------------------------------------------- returns
+
+def sales_returns_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returned units and refunded value by product category and month.
+
+    A return is a silver row with a negative quantity and a positive price (its
+    amount is negative, so it is never a valid sale). Refunds are exact to the cent.
+    """
+    s = tables.silver_sales(spark, tables_dir)
+    returns = s.where((F.col("quantity") < 0) & (F.col("unit_price") > 0))
+    out = returns.groupBy("product_category", "year", "month").agg(
+        F.count(F.lit(1)).alias("return_rows"), (-F.sum("quantity")).alias("returned_units"),
+        (-F.sum(to_cents("amount"))).alias("__cents"))
+    return out.select("product_category", "year", "month", F.col("return_rows").cast("bigint"),
+                      F.col("returned_units").cast("bigint"), cents_to_money("__cents").alias("refunded"))
+
+
+SALES_RETURNS_MONTHLY_SQL = over_silver("""
+SELECT product_category, year, month, count(*) AS return_rows, CAST(-sum(quantity) AS BIGINT) AS returned_units,
+       CAST(-sum(CAST(round(amount * 100) AS BIGINT)) AS DOUBLE) / 100 AS refunded
+FROM silver_sales WHERE quantity < 0 AND unit_price > 0 GROUP BY ALL
+""")

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.session import table_path
+from strata.session import table_path, use_utc
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read the Parquet table ``<tables_dir>/<name>.parquet``."""
+    """Read the Parquet table ``<tables_dir>/<name>.parquet``.
+
+    The session is pinned to UTC first: landed times are UTC instants and their
+    dates are UTC dates.
+    """
+    use_utc(spark)
     return spark.read.parquet(table_path(tables_dir, name))
 
 
