@@ -127,7 +127,8 @@ def merge_upsert(spark: SparkSession, tables_dir: str, cut: datetime = DEFAULT_C
     target_v1 = layout.path("silver", "sales/v1")
     lake.write_silver(tables.silver_sales(spark, tables_dir, landed_until=cut), target_v1)
     catalog.register_table(spark, name, target_v1)
-    source = tables.silver_sales(spark, tables_dir, landed_after=cut)
+    # The later batch is deduplicated once and checkpointed: the key check and the merge both read it.
+    source = incremental.materialise(tables.silver_sales(spark, tables_dir, landed_after=cut))
     merged = incremental.upsert(spark.table(name).select(*silver.SILVER_COLUMNS), source, "sale_id")
     target_v2 = layout.path("silver", "sales/v2")
     lake.write_silver(merged, target_v2)

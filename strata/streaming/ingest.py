@@ -27,8 +27,26 @@ from strata.sources.files import relative_path, text_schema
 log = logging.getLogger(__name__)
 
 
-def _run(writer, checkpoint: str, path: str, timeout_s: float | None) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start(path)
+def _run(writer, checkpoint: str, path: str, timeout_s: float | None, max_batches: int | None = None) -> None:
+    """Run a stream to completion of everything available, or stop it after ``max_batches``.
+
+    Stopping is a deliberate interruption: a batch cut short is not committed and
+    runs again when the query restarts from the same checkpoint.
+    """
+    writer = writer.option("checkpointLocation", checkpoint)
+    if max_batches:
+        import time
+        query = writer.trigger(processingTime="0 seconds").start(path)
+        deadline = time.monotonic() + (timeout_s or 3600)
+        while time.monotonic() < deadline:
+            done = [p for p in query.recentProgress if p.get("numInputRows", 0) > 0]
+            if len(done) >= max_batches or (query.recentProgress and not query.status["isDataAvailable"]
+                                            and not query.status["isTriggerActive"]):
+                break
+            time.sleep(0.2)
+        query.stop()
+        return
+    query = writer.trigger(availableNow=True).start(path)
     finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination()
     if finished is False:
         query.stop()
@@ -39,7 +57,7 @@ def _run(writer, checkpoint: str, path: str, timeout_s: float | None) -> None:
 
 def load_new_files(spark: SparkSession, landing_root: str, source: LandingSource, bronze_path: str,
                    checkpoint: str, now: datetime | None = None, max_files_per_trigger: int = 1000,
-                   timeout_s: float | None = None) -> int:
+                   timeout_s: float | None = None, max_batches: int | None = None) -> int:
     """Append to bronze only landing files that no earlier run has loaded; return this run's batches.
 
     The run clock ``now`` stamps every row loaded by this run. A reset is a new
@@ -64,13 +82,14 @@ def load_new_files(spark: SparkSession, landing_root: str, source: LandingSource
         "ingest_date": F.lit(now.strftime("%Y-%m-%d")),
     }).select(*source.fields, *AUDIT_COLUMNS)
     writer = audited.writeStream.format("parquet").partitionBy("ingest_date").outputMode("append")
-    _run(writer, checkpoint, bronze_path, timeout_s)
+    _run(writer, checkpoint, bronze_path, timeout_s, max_batches)
     return 0
 
 
 def stream_events_to_bronze(spark: SparkSession, source_path: str, schema: StructType | str,
                             bronze_path: str, checkpoint: str, event_time: str = "received_at",
-                            max_files_per_trigger: int = 1, timeout_s: float | None = None) -> None:
+                            max_files_per_trigger: int = 1, timeout_s: float | None = None,
+                            max_batches: int | None = None) -> None:
     """Append a stream of event files to bronze in micro-batches, unparsed.
 
     ``ingest_date`` is the event's arrival date; ``ingested_at`` is the
@@ -86,7 +105,7 @@ def stream_events_to_bronze(spark: SparkSession, source_path: str, schema: Struc
         "batch_id": F.date_format(batch_time, "yyyyMMddHHmmssSSS"),
     })
     writer = out.writeStream.format("parquet").partitionBy("ingest_date").outputMode("append")
-    _run(writer, checkpoint, bronze_path, timeout_s)
+    _run(writer, checkpoint, bronze_path, timeout_s, max_batches)
 
 
 def read_sink(spark: SparkSession, path: str) -> DataFrame:

@@ -115,6 +115,10 @@ def test_stream_to_bronze_restart_neither_loses_nor_repeats(spark):
         os.link(os.path.join(d, part), target)
         os.utime(target, (1_700_000_000 + day, 1_700_000_000 + day))
         files.append(target)
+    ingest.stream_events_to_bronze(spark, f"{src}/flat", schema, f"{root}/bronze", f"{root}/ckpt",
+                                   max_files_per_trigger=1, timeout_s=300, max_batches=1)
+    partial = ingest.read_sink(spark, f"{root}/bronze").count()
+    assert partial < 12
     ingest.stream_events_to_bronze(spark, f"{src}/flat", schema, f"{root}/bronze", f"{root}/ckpt",
                                    max_files_per_trigger=1, timeout_s=300)
     ingest.stream_events_to_bronze(spark, f"{src}/flat", schema, f"{root}/bronze", f"{root}/ckpt",
