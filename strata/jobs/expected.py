@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the sales lake's queries return.
+"""SQL statements (DuckDB dialect) of what the sales lake's queries return.
 
 Each constant is a plain SQL statement over the landing tables registered as
 views under their own names (``sale_landing``, ``customer_landing``, ...). The
