@@ -146,3 +146,17 @@ def test_write_sized_files_caps_rows_per_file(spark, sf001):
     per_file = out.select(F.input_file_name().alias("f")).groupBy("f").count()
     assert per_file.agg(F.max("count")).first()[0] <= 100
     assert per_file.where("count = 0").count() == 0
+
+
+def test_incremental_files_survive_a_stop_midway(spark):
+    root = tempfile.mkdtemp(prefix="incr-")
+    landing, table, ckpt = f"{root}/landing", f"{root}/bronze", f"{root}/ckpt"
+    write_files(landing, sorted(FILES))
+    now = datetime(2026, 6, 4, 12, tzinfo=timezone.utc)
+    ingest.load_new_files(spark, landing, bronze.SALES, table, ckpt, now, max_files_per_trigger=1,
+                          timeout_s=300, max_batches=1)
+    ingest.load_new_files(spark, landing, bronze.SALES, table, ckpt, now, max_files_per_trigger=1, timeout_s=300)
+    out = ingest.read_sink(spark, table)
+    assert out.count() == 5
+    per_file = {r["source_file"]: r["count"] for r in out.groupBy("source_file").count().collect()}
+    assert per_file == {name: 2 if name.endswith("s1.csv") or name.endswith("s2.csv") else 1 for name in FILES}
