@@ -62,7 +62,8 @@ def incremental_watermark(spark: SparkSession, tables_dir: str, lake_root: str |
     use_utc(spark)
     root = lake_root or new_run_dir(spark, "incremental_watermark")
     marks_path, target = f"{root}/control/load_marks", f"{root}/bronze/sales_incremental"
-    write_parquet(read_table(spark, tables_dir, "load_marks"), marks_path, mode="append", rebalance=False)
+    if not incremental.table_exists_at(spark, marks_path):
+        write_parquet(read_table(spark, tables_dir, "load_marks"), marks_path, mode="append", rebalance=False)
     rows = read_table(spark, tables_dir, tables.SALE_LANDING)
     incremental.load_after_mark(spark, rows, marks_path, "sale_landing", target, now or datetime.now(timezone.utc))
     return spark.read.schema(rows.schema).parquet(target).select(*rows.columns)

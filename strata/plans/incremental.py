@@ -30,6 +30,16 @@ class DuplicateKeyError(ValueError):
 
 # ---------------------------------------------------------------- high-water marks
 
+def table_exists_at(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table can be read at ``path``."""
+    from pyspark.errors import AnalysisException
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
+
+
 def current_mark(marks: DataFrame, table: str) -> datetime | None:
     """The watermark of ``table``: its row with the latest ``updated_at`` (None: nothing loaded)."""
     latest = (marks.where(F.col("table_name") == table)

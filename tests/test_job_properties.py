@@ -86,3 +86,14 @@ def test_contract_breach_refuses_the_write(spark, sf01):
     assert checks["schema"] is True
     if not all(checks.values()):
         assert not os.path.exists(f"{root}/silver")
+
+
+def test_watermark_load_twice_loads_nothing_new(spark, sf01):
+    from strata.jobs import incremental
+    root = tempfile.mkdtemp(prefix="lake-")
+    first = incremental.incremental_watermark(spark, sf01, root).count()
+    assert first > 0
+    again = incremental.incremental_watermark(spark, sf01, root).count()
+    assert again == first
+    marks = spark.read.parquet(f"{root}/control/load_marks").where("table_name = 'sale_landing'")
+    assert marks.count() == read_table(spark, sf01, "load_marks").where("table_name = 'sale_landing'").count() + 1
