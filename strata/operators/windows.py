@@ -91,14 +91,6 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
             .drop("__part", "__idx", "__offset"))
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]):
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def neighbours(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], cols: Sequence[str],
                name: str = "__pos") -> DataFrame:
     """Add ``prev_<c>`` and ``next_<c>``: the values of the previous and next row of the same group.
@@ -134,20 +126,32 @@ def rank_in_groups(df: DataFrame, group_cols: Sequence[str], value: str, name: s
     partition per group (a few huge tasks when groups are few and large), rows
     are numbered by a range-partitioned sort on (group, value); a row's rank is
     the position of the first row with its value minus the group's first
-    position, plus one. Those first positions come from aggregations.
+    position, plus one. Those first positions come from aggregations over the
+    numbered (checkpointed) rows, so the input is computed once.
     """
     from strata.operators.joins import broadcast_if_small
     order = [F.col(g).asc_nulls_first() for g in group_cols] + [F.col(value).desc_nulls_last()]
     keyed = list(group_cols) + [value]
+    pos = global_position(df, order, "__p")
     if dense:
-        values = df.select(*keyed).distinct()
-        ranked = global_position(values, order, "__p")
+        values = global_position(pos.select(*keyed).distinct(), order, "__v")
+        firsts = values.select(*keyed, F.col("__v").alias("__vfirst"))
+        starts = values.groupBy(*group_cols).agg(F.min("__v").alias("__gfirst"))
     else:
-        ranked = global_position(df.select(*keyed), order, "__p")
-    firsts = ranked.groupBy(*keyed).agg(F.min("__p").alias("__vfirst"))
-    starts = ranked.groupBy(*group_cols).agg(F.min("__p").alias("__gfirst"))
+        firsts = pos.groupBy(*keyed).agg(F.min("__p").alias("__vfirst"))
+        starts = pos.groupBy(*group_cols).agg(F.min("__p").alias("__gfirst"))
+    firsts = firsts.select(*[F.col(c).alias(f"__k_{c}") for c in keyed], "__vfirst")
+    starts = starts.select(*[F.col(c).alias(f"__s_{c}") for c in group_cols], "__gfirst")
     starts = broadcast_if_small(starts, max_rows=max_broadcast_rows)
-    per_value = firsts.join(starts, _null_safe_on(firsts, starts, group_cols), "inner").select(
-        *[firsts[c] for c in keyed], (firsts["__vfirst"] - starts["__gfirst"] + 1).cast("int").alias(name))
-    out = df.join(per_value, _null_safe_on(df, per_value, keyed), "inner")
-    return out.select(*[df[c] for c in df.columns], per_value[name])
+    on_group = None
+    for g in group_cols:
+        term = firsts[f"__k_{g}"].eqNullSafe(starts[f"__s_{g}"])
+        on_group = term if on_group is None else on_group & term
+    per_value = firsts.join(starts, on_group, "inner").select(
+        *[f"__k_{c}" for c in keyed], (F.col("__vfirst") - F.col("__gfirst") + 1).cast("int").alias(name))
+    on_value = None
+    for c in keyed:
+        term = pos[c].eqNullSafe(per_value[f"__k_{c}"])
+        on_value = term if on_value is None else on_value & term
+    out = pos.join(per_value, on_value, "inner")
+    return out.select(*[pos[c] for c in df.columns], per_value[name])
