@@ -1,9 +1,12 @@
-"""Window operators over per-key orderings.
-
-Each window is partitioned by a key (customer, region, category), so rows are
-shuffled once on that key and sorted within it. Where a result only needs the
-first or last row per key, a ``max``/``min`` over a struct is used instead: it is
-combined map-side and does not hold a whole group in one task.
+"""Ordered operators that stay balanced when one group holds a large share of the rows.
+
+* ``top_n_per_key`` filters a row number right on its window, which Spark runs as
+  a group limit before and after the shuffle (at most n rows per key and task move).
+* ``first_and_last`` uses ``min``/``max`` over a struct: a map-side-combined
+  aggregation, never a whole group in one task.
+* ``global_position`` numbers rows in a total order by a range-partitioned sort.
+* ``neighbours`` (lag/lead) and ``rank_in_groups`` build on those positions with
+  equi-joins and aggregations instead of one window partition per group.
 """
 
 from __future__ import annotations
@@ -13,7 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.money import cents_to_money, to_cents
 
 
 def top_n_per_key(df: DataFrame, key: str, order: Sequence[Column], n: int,
@@ -28,29 +30,6 @@ def top_n_per_key(df: DataFrame, key: str, order: Sequence[Column], n: int,
     return df.withColumn(rank_name, F.row_number().over(w).cast("int")).where(F.col(rank_name) <= n)
 
 
-def rank_within(df: DataFrame, key: str, value: str, name: str = "rank", dense: bool = False) -> DataFrame:
-    """Rank rows by ``value`` descending within ``key`` (ties share a rank)."""
-    w = Window.partitionBy(key).orderBy(F.col(value).desc())
-    fn = F.dense_rank() if dense else F.rank()
-    return df.withColumn(name, fn.over(w).cast("int"))
-
-
-def previous_and_next(df: DataFrame, key: str, order: Sequence[Column], cols: Sequence[str],
-                      offset: int = 1) -> DataFrame:
-    """Add ``prev_<c>`` and ``next_<c>`` for each column: values ``offset`` rows away within ``key``."""
-    w = Window.partitionBy(key).orderBy(*order)
-    out = df
-    for c in cols:
-        out = out.withColumn(f"prev_{c}", F.lag(c, offset).over(w)).withColumn(f"next_{c}", F.lead(c, offset).over(w))
-    return out
-
-
-def running_money_total(df: DataFrame, key: str, order: str, amount: str, name: str) -> DataFrame:
-    """Cumulative exact sum of a money column within ``key`` up to and including each row."""
-    w = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.withColumn(name, cents_to_money(F.sum(to_cents(amount)).over(w)))
-
-
 def first_and_last(df: DataFrame, key: str, order: Sequence[Column | str], cols: Sequence[str]) -> DataFrame:
     """First and last row per key under ``order`` (ascending, NULLs first as in min), as structs.
 
