@@ -97,3 +97,27 @@ def test_watermark_load_twice_loads_nothing_new(spark, sf01):
     assert again == first
     marks = spark.read.parquet(f"{root}/control/load_marks").where("table_name = 'sale_landing'")
     assert marks.count() == read_table(spark, sf01, "load_marks").where("table_name = 'sale_landing'").count() + 1
+
+
+def test_backfill_twice_leaves_the_table_unchanged(spark, sf001):
+    from datetime import date
+
+    from strata.jobs import incremental
+    from strata.sources import catalog
+    root = tempfile.mkdtemp(prefix="lake-")
+    layout = lake.Lake(root)
+    lake.write_silver(tables.silver_sales(spark, sf001), layout.silver_sales)
+    catalog.register_table(spark, "lake_silver.backfill_twice", layout.silver_sales)
+    before = sorted(map(tuple, spark.table("lake_silver.backfill_twice").select(*lake_cols()).collect()),
+                    key=repr)
+    for _ in range(2):
+        incremental.backfill(spark, layout.silver_sales, "lake_silver.backfill_twice",
+                             tables.silver_sales(spark, sf001), date(2026, 3, 10), date(2026, 4, 20))
+        after = sorted(map(tuple, spark.table("lake_silver.backfill_twice").select(*lake_cols()).collect()),
+                       key=repr)
+        assert after == before
+
+
+def lake_cols():
+    from strata.plans.silver import SILVER_COLUMNS
+    return SILVER_COLUMNS
