@@ -67,3 +67,20 @@ def test_sort_merge_join_for_two_large_sides(spark, sf001):
 
 def test_discount_uses_arrow_batches(spark, sf001):
     assert "ArrowEvalPython" in plan_of(transforms.sale_discount_udf(spark, sf001))
+
+
+def test_large_dimensions_take_a_shuffle_join_with_the_same_rows(spark, sf001):
+    from conftest import spark_rows
+    from strata.plans import silver
+    from strata.sources.tables import read_table
+    sales = read_table(spark, sf001, "sale_landing")
+    customers = read_table(spark, sf001, "customer_landing")
+    products = read_table(spark, sf001, "product_landing")
+    small = silver.silver_sales(sales, customers, products)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        large = silver.silver_sales(sales, customers, products, max_broadcast_rows=0)
+        assert "SortMergeJoin" in plan_of(large)
+        assert spark_rows(large) == spark_rows(small)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
