@@ -230,3 +230,52 @@ SELECT product_category, year, month, count(*) AS return_rows, CAST(-sum(quantit
        CAST(-sum(CAST(round(amount * 100) AS BIGINT)) AS DOUBLE) / 100 AS refunded
 FROM silver_sales WHERE quantity < 0 AND unit_price > 0 GROUP BY ALL
 """)
+
+
+# ---------------------------------------------------------------- customer value segments
+
+def _score(ranked: DataFrame, pos: str, total) -> F.Column:
+    """Quintile score from a 1-based position in best-first order: 5 for the best fifth."""
+    return (F.lit(5) - F.floor(F.lit(5) * (F.col(pos) - 1) / total)).cast("int")
+
+
+def customer_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recency, frequency and monetary value per customer, with quintile scores 1-5.
+
+    From valid silver sales: recency_days counts days from the customer's last sale
+    date to the latest sale date in the data, frequency is the number of sales and
+    monetary their exact total. Each score comes from the customer's position in a
+    best-first order (ties broken by customer id): the best fifth scores 5. Positions
+    come from range-partitioned sorts, not from a window over all customers.
+    """
+    from strata.operators.windows import global_position
+    v = tables.valid_sales(spark, tables_dir)
+    per = v.groupBy("customer_id").agg(F.max("sale_date").alias("__last"), F.count(F.lit(1)).alias("frequency"),
+                                       F.sum(to_cents("amount")).alias("__cents"))
+    as_of = v.select(F.max("sale_date")).scalar()
+    per = per.withColumn("recency_days", F.datediff(as_of, F.col("__last")).cast("int"))
+    total = per.select(F.count(F.lit(1))).scalar()
+    cid = F.col("customer_id").asc()
+    by_r = global_position(per, [F.col("recency_days").asc(), cid], "__pr")
+    by_f = global_position(by_r, [F.col("frequency").desc(), cid], "__pf")
+    by_m = global_position(by_f, [F.col("__cents").desc(), cid], "__pm")
+    return by_m.select("customer_id", "recency_days", F.col("frequency").cast("bigint"),
+                       cents_to_money("__cents").alias("monetary"),
+                       _score(by_m, "__pr", total).alias("r_score"), _score(by_m, "__pf", total).alias("f_score"),
+                       _score(by_m, "__pm", total).alias("m_score"))
+
+
+CUSTOMER_RFM_SQL = over_silver("""
+, per AS (SELECT customer_id, max(sale_date) AS last_date, count(*) AS frequency,
+                 sum(CAST(round(amount * 100) AS BIGINT)) AS cents FROM v GROUP BY customer_id),
+p AS (SELECT *, CAST((SELECT max(sale_date) FROM v) - last_date AS INTEGER) AS recency_days,
+             count(*) OVER () AS n FROM per),
+r AS (SELECT *, row_number() OVER (ORDER BY recency_days ASC, customer_id) AS pr,
+                row_number() OVER (ORDER BY frequency DESC, customer_id) AS pf,
+                row_number() OVER (ORDER BY cents DESC, customer_id) AS pm FROM p)
+SELECT customer_id, recency_days, frequency, CAST(cents AS DOUBLE) / 100 AS monetary,
+       CAST(5 - floor(5 * (pr - 1) / n) AS INTEGER) AS r_score,
+       CAST(5 - floor(5 * (pf - 1) / n) AS INTEGER) AS f_score,
+       CAST(5 - floor(5 * (pm - 1) / n) AS INTEGER) AS m_score
+FROM r
+""")
