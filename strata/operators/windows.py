@@ -5,7 +5,8 @@
 * ``first_and_last`` uses ``min``/``max`` over a struct: a map-side-combined
   aggregation, never a whole group in one task.
 * ``global_position`` numbers rows in a total order by a range-partitioned sort.
-* ``neighbours`` (lag/lead) and ``rank_in_groups`` build on those positions with
+* ``neighbours`` (lag/lead) and ``rank_in_groups`` use a window per group when a
+  count proves every group small, and otherwise build on those positions with
   equi-joins and aggregations instead of one window partition per group.
 """
 
@@ -70,16 +71,33 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
             .drop("__part", "__idx", "__offset"))
 
 
+# A window partition (one group, sorted in one task) is used only below this many rows.
+MAX_GROUP_ROWS = 5_000_000
+
+
+def largest_group(df: DataFrame, group_cols: Sequence[str]) -> int:
+    """Rows in the largest group (a map-side-combined count per group, then a max)."""
+    top = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("__n")).agg(F.max("__n")).first()[0]
+    return int(top or 0)
+
+
 def neighbours(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], cols: Sequence[str],
-               name: str = "__pos") -> DataFrame:
+               name: str = "__pos", max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Add ``prev_<c>`` and ``next_<c>``: the values of the previous and next row of the same group.
 
-    Equivalent to ``lag``/``lead`` over ``Window.partitionBy(group).orderBy(order)``,
-    but a group holding a large share of the rows is not put into one task: all
-    rows are numbered in (group, order) by a range-partitioned sort, and each row
-    meets its neighbour through an equi-join on the position, a key that is unique.
+    When a count shows every group below ``max_group_rows``, this is ``lag``/``lead``
+    over ``Window.partitionBy(group).orderBy(order)``. Otherwise a group holding a
+    large share of the rows would sit in one task, so all rows are numbered in
+    (group, order) by a range-partitioned sort and each row meets its neighbour
+    through an equi-join on the position, a key that is unique.
     ``order`` must make the order total within each group.
     """
+    if largest_group(df, group_cols) <= max_group_rows:
+        w = Window.partitionBy(*group_cols).orderBy(*order)
+        out = df
+        for c in cols:
+            out = out.withColumn(f"prev_{c}", F.lag(c).over(w)).withColumn(f"next_{c}", F.lead(c).over(w))
+        return out
     full = [F.col(g).asc_nulls_first() for g in group_cols] + list(order)
     pos = global_position(df, full, name)
 
@@ -98,17 +116,23 @@ def neighbours(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column]
 
 
 def rank_in_groups(df: DataFrame, group_cols: Sequence[str], value: str, name: str = "rank",
-                   dense: bool = False, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+                   dense: bool = False, max_broadcast_rows: int = 1_000_000,
+                   max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Rank rows by ``value`` descending within groups (ties share a rank).
 
-    ``rank`` skips after ties, ``dense=True`` does not. Instead of one window
-    partition per group (a few huge tasks when groups are few and large), rows
-    are numbered by a range-partitioned sort on (group, value); a row's rank is
-    the position of the first row with its value minus the group's first
-    position, plus one. Those first positions come from aggregations over the
-    numbered (checkpointed) rows, so the input is computed once.
+    ``rank`` skips after ties, ``dense=True`` does not. When a count shows every
+    group below ``max_group_rows`` this is a ranking window per group. Otherwise
+    (a few huge tasks when groups are few and large) rows are numbered by a
+    range-partitioned sort on (group, value); a row's rank is the position of
+    the first row with its value minus the group's first position, plus one.
+    Those first positions come from aggregations over the numbered
+    (checkpointed) rows, so the input is computed once.
     """
     from strata.operators.joins import broadcast_if_small
+    if largest_group(df, group_cols) <= max_group_rows:
+        w = Window.partitionBy(*group_cols).orderBy(F.col(value).desc_nulls_last())
+        fn = F.dense_rank() if dense else F.rank()
+        return df.withColumn(name, fn.over(w).cast("int"))
     order = [F.col(g).asc_nulls_first() for g in group_cols] + [F.col(value).desc_nulls_last()]
     keyed = list(group_cols) + [value]
     pos = global_position(df, order, "__p")

@@ -103,3 +103,18 @@ def test_upsert_is_idempotent_and_keeps_null_keys(spark):
     assert sorted(r["v"] for r in once.collect()) == ["B", "C", "a", "n1", "n2"]
     with pytest.raises(incremental.DuplicateKeyError):
         incremental.upsert(target, source.unionByName(source), "k")
+
+
+def test_neighbours_and_ranks_agree_on_both_paths(spark):
+    rows = [(i % 5 if i % 9 else 1, i, float((i * 13) % 17)) for i in range(400)]
+    df = spark.createDataFrame(rows, "g int, t int, v double")
+    order = [F.col("t").asc()]
+    window_path = spark_rows(windows.neighbours(df, ["g"], order, ["t", "v"]).select(
+        "g", "t", "v", "prev_t", "next_t", "prev_v", "next_v"))
+    sorted_path = spark_rows(windows.neighbours(df, ["g"], order, ["t", "v"], max_group_rows=0).select(
+        "g", "t", "v", "prev_t", "next_t", "prev_v", "next_v"))
+    assert window_path == sorted_path
+    for dense in (False, True):
+        a = spark_rows(windows.rank_in_groups(df, ["g"], "v", dense=dense))
+        b = spark_rows(windows.rank_in_groups(df, ["g"], "v", dense=dense, max_group_rows=0))
+        assert a == b
