@@ -108,6 +108,18 @@ def stream_events_to_bronze(spark: SparkSession, source_path: str, schema: Struc
     _run(writer, checkpoint, bronze_path, timeout_s, max_batches)
 
 
+def new_load_state(root: str) -> tuple[str, str]:
+    """A reset: fresh (bronze folder, checkpoint folder) under ``root`` for ``load_new_files``.
+
+    The next run with these folders loads every landing file once. Earlier state is
+    left in place (nothing is deleted), so a reset can be undone by going back to it.
+    """
+    import uuid
+    tag = uuid.uuid4().hex[:12]
+    base = root.rstrip("/")
+    return f"{base}/bronze-{tag}", f"{base}/checkpoint-{tag}"
+
+
 def read_sink(spark: SparkSession, path: str) -> DataFrame:
     """A streaming sink folder as a table (only committed files, via the metadata log).
 

@@ -94,8 +94,9 @@ def test_incremental_files_load_each_file_once(spark):
     assert out.count() == 5
     stamps = {r["source_file"]: r["batch_id"] for r in out.select("source_file", "batch_id").distinct().collect()}
     assert stamps[names[2]] == "20260603120000" and stamps[names[0]] == "20260602120000"
-    ingest.load_new_files(spark, landing, bronze.SALES, f"{root}/bronze2", f"{root}/ckpt2", t2, timeout_s=300)
-    assert spark.read.parquet(f"{root}/bronze2").count() == 5
+    fresh_table, fresh_ckpt = ingest.new_load_state(root)
+    ingest.load_new_files(spark, landing, bronze.SALES, fresh_table, fresh_ckpt, t2, timeout_s=300)
+    assert spark.read.parquet(fresh_table).count() == 5
 
 
 def test_stream_to_bronze_restart_neither_loses_nor_repeats(spark):
