@@ -60,7 +60,7 @@ def silver_customers(customer_landing: DataFrame) -> DataFrame:
     return (keyed.groupBy("customer_id")
             .agg(F.max(F.struct(*[o.alias(f"__o{i}") for i, o in enumerate(order)], *payload)).alias("__c"),
                  F.min("landed_at").alias("first_seen_at"),
-                 F.countDistinct("source_file").alias("versions"))
+                 F.count_distinct("source_file").alias("versions"))
             .select("customer_id", *[F.col(f"__c.{c}").alias(c) for c in CUSTOMER_FIELDS[1:]],
                     F.col("__c.updated_at").alias("updated_at"), "first_seen_at",
                     F.col("versions").cast("bigint")))

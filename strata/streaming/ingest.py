@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strata.plans.bronze import AUDIT_COLUMNS, LandingSource, utc
+from strata.session import use_utc
 from strata.sources.files import relative_path, text_schema
 
 log = logging.getLogger(__name__)
@@ -64,6 +65,7 @@ def load_new_files(spark: SparkSession, landing_root: str, source: LandingSource
     checkpoint with a new, empty bronze folder: the next run then loads every
     file once.
     """
+    use_utc(spark)
     now = utc(now)
     base = f"{landing_root.rstrip('/')}/{source.folder}"
     schema = text_schema(source.fields)
@@ -96,6 +98,7 @@ def stream_events_to_bronze(spark: SparkSession, source_path: str, schema: Struc
     micro-batch's start time and ``batch_id`` derives from it, so both are set
     per micro-batch.
     """
+    use_utc(spark)
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(source_path))
     batch_time = F.current_timestamp()
