@@ -170,8 +170,10 @@ def refresh_changed_months(spark: SparkSession, bronze: DataFrame, new_rows: Dat
     refreshed = incremental.materialise(kept.unionByName(fresh.select(*silver.SILVER_COLUMNS)))
     specs = [r.asDict() for r in touched.collect()]
     incremental.replace_partitions(spark, silver_name, silver_path, refreshed, specs, keys)
+    # Gold of the touched months comes from the checkpointed silver rows, not from the gold
+    # folder being rewritten, so it can be written directly.
     new_gold = gold.gold_sales_monthly(refreshed)
-    incremental.replace_partitions(spark, gold_name, gold_path, incremental.materialise(new_gold), specs, keys)
+    incremental.replace_partitions(spark, gold_name, gold_path, new_gold, specs, keys)
     counts = refreshed.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
     return touched.join(counts, [touched[k].eqNullSafe(counts[k]) for k in keys], "left").select(
         touched["year"].cast("int").alias("year"), touched["month"].cast("int").alias("month"),
@@ -179,12 +181,17 @@ def refresh_changed_months(spark: SparkSession, bronze: DataFrame, new_rows: Dat
 
 
 def silver_refresh_changed_months(spark: SparkSession, tables_dir: str, cut: datetime = DEFAULT_CUT,
-                                  lake_root: str | None = None, now: datetime | None = None) -> DataFrame:
-    """Build silver and gold from sales landed up to ``cut``, then refresh the months the later rows touch."""
+                                  lake_root: str | None = None, now: datetime | None = None,
+                                  silver_name: str | None = None, gold_name: str | None = None) -> DataFrame:
+    """Build silver and gold from sales landed up to ``cut``, then refresh the months the later rows touch.
+
+    Readers see the refreshed tables through the catalog names (dropped months are
+    removed from the catalog, not deleted on disk).
+    """
     use_utc(spark)
     layout = lake.Lake(lake_root or new_run_dir(spark, "silver_refresh_changed_months"))
-    silver_name = f"lake_silver.{_unique_name('sales_refresh')}"
-    gold_name = f"lake_gold.{_unique_name('sales_monthly_refresh')}"
+    silver_name = silver_name or f"lake_silver.{_unique_name('sales_refresh')}"
+    gold_name = gold_name or f"lake_gold.{_unique_name('sales_monthly_refresh')}"
     lake.write_silver(tables.silver_sales(spark, tables_dir, landed_until=cut), layout.silver_sales)
     lake.write_gold(spark, layout.silver_sales, layout.gold_sales_monthly)
     catalog.register_table(spark, silver_name, layout.silver_sales)
@@ -195,7 +202,6 @@ def silver_refresh_changed_months(spark: SparkSession, tables_dir: str, cut: dat
         spark, bronze, new_rows, read_table(spark, tables_dir, tables.CUSTOMER_LANDING),
         read_table(spark, tables_dir, tables.PRODUCT_LANDING), layout.silver_sales, silver_name,
         layout.gold_sales_monthly, gold_name)
-    result = incremental.materialise(result)
     mark = new_rows.agg(F.max("landed_at")).first()[0]
     if mark is not None:
         marks = spark.createDataFrame([("sale_landing", mark, now or datetime.now(timezone.utc))],

@@ -121,3 +121,18 @@ def test_backfill_twice_leaves_the_table_unchanged(spark, sf001):
 def lake_cols():
     from strata.plans.silver import SILVER_COLUMNS
     return SILVER_COLUMNS
+
+
+def test_refresh_leaves_stored_silver_and_gold_equal_to_a_full_build(spark, sf001):
+    from conftest import spark_rows
+    from strata.jobs import incremental
+    from strata.plans import gold
+    from strata.plans.silver import SILVER_COLUMNS
+    incremental.silver_refresh_changed_months(spark, sf001, lake_root=tempfile.mkdtemp(prefix="lake-"),
+                                              silver_name="lake_silver.refresh_check",
+                                              gold_name="lake_gold.refresh_check")
+    full = tables.silver_sales(spark, sf001)
+    assert spark_rows(spark.table("lake_silver.refresh_check").select(*SILVER_COLUMNS)) == \
+        spark_rows(full.select(*SILVER_COLUMNS))
+    assert spark_rows(spark.table("lake_gold.refresh_check").select(*gold.GOLD_COLUMNS)) == \
+        spark_rows(gold.gold_sales_monthly(full))
