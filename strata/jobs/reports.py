@@ -246,9 +246,10 @@ def customer_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
     date to the latest sale date in the data, frequency is the number of sales and
     monetary their exact total. Each score comes from the customer's position in a
     best-first order (ties broken by customer id): the best fifth scores 5. Positions
-    come from range-partitioned sorts, not from a window over all customers.
+    come from one ordered window when a count proves the customers few enough,
+    otherwise from range-partitioned sorts.
     """
-    from strata.operators.windows import global_position
+    from strata.operators.windows import position_in_order
     v = tables.valid_sales(spark, tables_dir)
     per = v.groupBy("customer_id").agg(F.max("sale_date").alias("__last"), F.count(F.lit(1)).alias("frequency"),
                                        F.sum(to_cents("amount")).alias("__cents"))
@@ -256,9 +257,9 @@ def customer_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
     per = per.withColumn("recency_days", F.datediff(as_of, F.col("__last")).cast("int"))
     total = per.select(F.count(F.lit(1))).scalar()
     cid = F.col("customer_id").asc()
-    by_r = global_position(per, [F.col("recency_days").asc(), cid], "__pr")
-    by_f = global_position(by_r, [F.col("frequency").desc(), cid], "__pf")
-    by_m = global_position(by_f, [F.col("__cents").desc(), cid], "__pm")
+    by_r = position_in_order(per, [F.col("recency_days").asc(), cid], "__pr")
+    by_f = position_in_order(by_r, [F.col("frequency").desc(), cid], "__pf")
+    by_m = position_in_order(by_f, [F.col("__cents").desc(), cid], "__pm")
     return by_m.select("customer_id", "recency_days", F.col("frequency").cast("bigint"),
                        cents_to_money("__cents").alias("monetary"),
                        _score(by_m, "__pr", total).alias("r_score"), _score(by_m, "__pf", total).alias("f_score"),

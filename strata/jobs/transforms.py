@@ -480,7 +480,7 @@ def _by_amount():
 def sort_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All valid sales ordered by amount (largest first), numbered 1..n."""
     v = _valid(spark, tables_dir).select("sale_id", "amount", "sold_at")
-    ranked = windows.global_position(v, _by_amount())
+    ranked = windows.position_in_order(v, _by_amount())
     return ranked.select("position", "sale_id", "amount", "sold_at")
 
 

@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 
 
 
+# A window partition (one group, sorted in one task) is used only below this many rows.
+MAX_GROUP_ROWS = 5_000_000
+
+
 def top_n_per_key(df: DataFrame, key: str, order: Sequence[Column], n: int,
                   rank_name: str = "rn") -> DataFrame:
     """Keep the first ``n`` rows per key under ``order`` with their 1-based position.
@@ -71,16 +75,25 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
             .drop("__part", "__idx", "__offset"))
 
 
-# A window partition (one group, sorted in one task) is used only below this many rows.
-MAX_GROUP_ROWS = 5_000_000
-
-
 def largest_group(df: DataFrame, group_cols: Sequence[str]) -> int:
     """Rows in the largest group (a map-side-combined count per group, then a max)."""
     top = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("__n")).agg(F.max("__n")).first()[0]
     return int(top or 0)
 
 
+def position_in_order(df: DataFrame, order: Sequence[Column], name: str = "position",
+                      max_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+    """Number all rows 1..n in ``order``.
+
+    A frame proven small by a count (at most ``max_rows`` rows) is numbered by
+    ``row_number()`` over one ordered window; a larger one by ``global_position``,
+    which never puts all rows in one task.
+    """
+    if df.count() <= max_rows:
+        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    return global_position(df, order, name)
+
+
 def neighbours(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], cols: Sequence[str],
                name: str = "__pos", max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Add ``prev_<c>`` and ``next_<c>``: the values of the previous and next row of the same group.

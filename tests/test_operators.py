@@ -77,6 +77,13 @@ def test_global_position_equals_row_number(spark):
     assert got == want
 
 
+def test_position_in_order_agrees_on_both_paths(spark):
+    df = spark.createDataFrame([(i, float((i * 37) % 101)) for i in range(300)], "id int, v double").repartition(5)
+    order = [F.col("v").desc(), F.col("id").asc()]
+    assert spark_rows(windows.position_in_order(df, order)) == \
+        spark_rows(windows.position_in_order(df, order, max_rows=0))
+
+
 def test_hash_sample_is_repeatable_and_near_fraction(spark):
     df = spark.range(20000).withColumnRenamed("id", "sale_id")
     a = spark_rows(hash_sample(df.repartition(3), "sale_id", 0.1, 7))
