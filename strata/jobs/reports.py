@@ -257,9 +257,10 @@ def customer_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
     per = per.withColumn("recency_days", F.datediff(as_of, F.col("__last")).cast("int"))
     total = per.select(F.count(F.lit(1))).scalar()
     cid = F.col("customer_id").asc()
-    by_r = position_in_order(per, [F.col("recency_days").asc(), cid], "__pr")
-    by_f = position_in_order(by_r, [F.col("frequency").desc(), cid], "__pf")
-    by_m = position_in_order(by_f, [F.col("__cents").desc(), cid], "__pm")
+    bound = read_table(spark, tables_dir, tables.SALE_LANDING).count()
+    by_r = position_in_order(per, [F.col("recency_days").asc(), cid], "__pr", size_bound=bound)
+    by_f = position_in_order(by_r, [F.col("frequency").desc(), cid], "__pf", size_bound=bound)
+    by_m = position_in_order(by_f, [F.col("__cents").desc(), cid], "__pm", size_bound=bound)
     return by_m.select("customer_id", "recency_days", F.col("frequency").cast("bigint"),
                        cents_to_money("__cents").alias("monetary"),
                        _score(by_m, "__pr", total).alias("r_score"), _score(by_m, "__pf", total).alias("f_score"),

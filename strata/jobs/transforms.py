@@ -319,6 +319,18 @@ def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.valid_sales(spark, tables_dir)
 
 
+def _largest_landed_customer(spark: SparkSession, tables_dir: str) -> int:
+    """Landed rows of the busiest customer: a bound on that customer's silver rows."""
+    return windows.largest_group(read_table(spark, tables_dir, tables.SALE_LANDING).select("customer_id"),
+                                 ["customer_id"])
+
+
+def _landed_rows(spark: SparkSession, tables_dir: str) -> int:
+    """Landed sale rows: an upper bound on any group or subset of the sales built from them
+    (a category can hold unknown product ids from sales, so products are bounded by sales too)."""
+    return read_table(spark, tables_dir, tables.SALE_LANDING).count()
+
+
 def window_top_n(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
     """Each customer's ``n`` latest valid purchases."""
     ranked = windows.top_n_per_key(_valid(spark, tables_dir), "customer_id",
@@ -338,7 +350,8 @@ def window_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers ranked by valid revenue within their region, gaps after ties."""
     per = (_valid(spark, tables_dir).groupBy("customer_region", "customer_id")
            .agg(F.sum(to_cents("amount")).alias("__cents")))
-    ranked = windows.rank_in_groups(per, ["customer_region"], "__cents")
+    ranked = windows.rank_in_groups(per, ["customer_region"], "__cents",
+                                    size_bound=_landed_rows(spark, tables_dir))
     return ranked.select("customer_region", "customer_id", cents_to_money("__cents").alias("revenue"), "rank")
 
 
@@ -356,7 +369,8 @@ def window_dense_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     per = (_valid(spark, tables_dir).where(F.col("product_id").isNotNull())
            .groupBy("product_category", "product_id")
            .agg(F.sum("quantity").cast("bigint").alias("units")))
-    ranked = windows.rank_in_groups(per, ["product_category"], "units", name="dense_rank", dense=True)
+    ranked = windows.rank_in_groups(per, ["product_category"], "units", name="dense_rank", dense=True,
+                                    size_bound=_landed_rows(spark, tables_dir))
     return ranked.select("product_category", "product_id", "units", "dense_rank")
 
 
@@ -377,7 +391,8 @@ def _by_time():
 def window_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each valid sale with the customer's previous sale time and the gap in days."""
     v = _valid(spark, tables_dir).select("sale_id", "customer_id", "sold_at")
-    out = windows.neighbours(v, ["customer_id"], _by_time(), ["sold_at"])
+    out = windows.neighbours(v, ["customer_id"], _by_time(), ["sold_at"],
+                             size_bound=_largest_landed_customer(spark, tables_dir))
     return out.select("sale_id", "customer_id", "sold_at", F.col("prev_sold_at"),
                       F.datediff(F.to_date("sold_at"), F.to_date("prev_sold_at")).cast("int").alias("gap_days"))
 
@@ -393,7 +408,8 @@ FROM (SELECT *, lag(sold_at) OVER (PARTITION BY customer_id ORDER BY sold_at, sa
 def window_lead(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each valid sale with the customer's next sale time and amount."""
     v = _valid(spark, tables_dir).select("sale_id", "customer_id", "sold_at", "amount")
-    out = windows.neighbours(v, ["customer_id"], _by_time(), ["sold_at", "amount"])
+    out = windows.neighbours(v, ["customer_id"], _by_time(), ["sold_at", "amount"],
+                             size_bound=_largest_landed_customer(spark, tables_dir))
     return out.select("sale_id", "customer_id", "sold_at", "next_sold_at", "next_amount")
 
 
@@ -480,7 +496,7 @@ def _by_amount():
 def sort_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All valid sales ordered by amount (largest first), numbered 1..n."""
     v = _valid(spark, tables_dir).select("sale_id", "amount", "sold_at")
-    ranked = windows.position_in_order(v, _by_amount())
+    ranked = windows.position_in_order(v, _by_amount(), size_bound=_landed_rows(spark, tables_dir))
     return ranked.select("position", "sale_id", "amount", "sold_at")
 
 

@@ -82,20 +82,24 @@ def largest_group(df: DataFrame, group_cols: Sequence[str]) -> int:
 
 
 def position_in_order(df: DataFrame, order: Sequence[Column], name: str = "position",
-                      max_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+                      max_rows: int = MAX_GROUP_ROWS, size_bound: int | None = None) -> DataFrame:
     """Number all rows 1..n in ``order``.
 
-    A frame proven small by a count (at most ``max_rows`` rows) is numbered by
+    A frame proven small (at most ``max_rows`` rows) is numbered by
     ``row_number()`` over one ordered window; a larger one by ``global_position``,
-    which never puts all rows in one task.
+    which never puts all rows in one task. ``size_bound`` is a known upper bound
+    on the row count (such as the count of the table the frame derives from);
+    without it the frame is counted.
     """
-    if df.count() <= max_rows:
+    rows = size_bound if size_bound is not None else df.count()
+    if rows <= max_rows:
         return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     return global_position(df, order, name)
 
 
 def neighbours(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], cols: Sequence[str],
-               name: str = "__pos", max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+               name: str = "__pos", max_group_rows: int = MAX_GROUP_ROWS,
+               size_bound: int | None = None) -> DataFrame:
     """Add ``prev_<c>`` and ``next_<c>``: the values of the previous and next row of the same group.
 
     When a count shows every group below ``max_group_rows``, this is ``lag``/``lead``
@@ -103,9 +107,11 @@ def neighbours(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column]
     large share of the rows would sit in one task, so all rows are numbered in
     (group, order) by a range-partitioned sort and each row meets its neighbour
     through an equi-join on the position, a key that is unique.
-    ``order`` must make the order total within each group.
+    ``order`` must make the order total within each group. ``size_bound`` is a
+    known upper bound on the largest group; without it the groups are counted.
     """
-    if largest_group(df, group_cols) <= max_group_rows:
+    largest = size_bound if size_bound is not None else largest_group(df, group_cols)
+    if largest <= max_group_rows:
         w = Window.partitionBy(*group_cols).orderBy(*order)
         out = df
         for c in cols:
@@ -130,7 +136,7 @@ def neighbours(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column]
 
 def rank_in_groups(df: DataFrame, group_cols: Sequence[str], value: str, name: str = "rank",
                    dense: bool = False, max_broadcast_rows: int = 1_000_000,
-                   max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+                   max_group_rows: int = MAX_GROUP_ROWS, size_bound: int | None = None) -> DataFrame:
     """Rank rows by ``value`` descending within groups (ties share a rank).
 
     ``rank`` skips after ties, ``dense=True`` does not. When a count shows every
@@ -142,7 +148,8 @@ def rank_in_groups(df: DataFrame, group_cols: Sequence[str], value: str, name: s
     (checkpointed) rows, so the input is computed once.
     """
     from strata.operators.joins import broadcast_if_small
-    if largest_group(df, group_cols) <= max_group_rows:
+    largest = size_bound if size_bound is not None else largest_group(df, group_cols)
+    if largest <= max_group_rows:
         w = Window.partitionBy(*group_cols).orderBy(F.col(value).desc_nulls_last())
         fn = F.dense_rank() if dense else F.rank()
         return df.withColumn(name, fn.over(w).cast("int"))
