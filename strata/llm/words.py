@@ -23,6 +23,10 @@ _BYTE_CODES_LOWER[65:91] = _BYTE_CODES[97:123]
 _IN_WORD = np.ones(256, dtype=bool)
 _IN_WORD[[32, 9, 10, 11, 12, 13]] = False
 
+#: Bytes of words made of letters alone: ASCII letters and all bytes of other characters.
+LETTERS = np.zeros(256, dtype=bool)
+LETTERS[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
+
 _BASE = 0x9E3779B97F4A7C15
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
@@ -72,6 +76,10 @@ class Words:
     def of(self, i: int) -> slice:
         return slice(self.first[i], self.first[i + 1])
 
+    def beginnings(self, size: int) -> np.ndarray:
+        """Hash of the first ``size`` bytes of every word, A-Z equal to a-z."""
+        return mix(run_hashes(_BYTE_CODES_LOWER[self.data], self.start, np.minimum(self.start + size, self.stop)), 20 + size)
+
     def windows(self, size: int, seed: int = 1) -> tuple[np.ndarray, np.ndarray]:
         """First word and hash of every run of ``size`` words that lies in one row."""
         last = self.first[self.row + 1] if len(self.row) else self.row
@@ -90,11 +98,14 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Find and hash the words of a text column; ``lower`` makes A-Z equal to a-z."""
+def split_words(texts: pa.Array, lower: bool = False, alphabet: np.ndarray = _IN_WORD) -> Words:
+    """Find and hash the words of a text column; ``lower`` makes A-Z equal to a-z.
+
+    ``alphabet`` tells for each byte whether it belongs to a word.
+    """
     data, bounds = text_buffers(texts)
     inside = np.zeros(len(data) + 2, dtype=bool)
-    inside[1:-1] = _IN_WORD[data]
+    inside[1:-1] = alphabet[data]
     begins = inside[1:-1] & ~inside[:-2]
     ends = inside[1:-1] & ~inside[2:]
     filled = bounds[:-1][bounds[1:] > bounds[:-1]]
