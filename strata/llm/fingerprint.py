@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from strata.llm.words import mix, run_hashes, slices, split_words
+from strata.llm.sketch import build_sketch
+from strata.llm.words import Words, mix, run_hashes, slices, split_words
 
 #: Band of ln(documents / documents with the term). The upper end bounds the lexicon: a text
 #: of 300 distinct terms on average leaves room for at most 300 * e**7.5, or 540,000 of them.
@@ -31,36 +32,39 @@ LEXICONS = 48
 _EMPTY = 0
 
 
-def telling_terms(docs: DataFrame, band: tuple[float, float] = IDF_BAND) -> np.ndarray:
-    """Sorted hashes of the terms in the band, from document frequencies over all of ``docs``."""
+def _distinct_terms(words: Words) -> np.ndarray:
+    """Terms of all rows, each once per row."""
+    order = np.lexsort((words.hash, words.row))
+    term, row = words.hash[order], words.row[order]
+    new = np.ones(len(term), dtype=bool)
+    new[1:] = (term[1:] != term[:-1]) | (row[1:] != row[:-1])
+    return term[new]
+
+
+def telling_terms(docs: DataFrame, band: tuple[float, float] = IDF_BAND, log2_cells: int = 26) -> np.ndarray:
+    """Sorted hashes of the terms in the band, from document frequencies over all of ``docs``.
+
+    A count sketch first rules out terms that are surely too rare, which are most of them;
+    the others are counted exactly.
+    """
     total = max(docs.count(), 1)
+    low, high = max(int(np.ceil(total * np.exp(-band[1]))), 2), total * np.exp(-band[0])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+    def terms(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for part in slices(batch):
+            yield _distinct_terms(split_words(part.column("text"), lower=True))
 
-        def flush() -> pa.RecordBatch:
-            terms, times = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(times)], ["term", "docs"])
+    shared = docs.sparkSession.sparkContext.broadcast(build_sketch(docs.select("text"), terms, log2_cells, steps=(low,)))
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
-                words = split_words(part.column("text"), lower=True)
-                order = np.lexsort((words.hash, words.row))
-                term, row = words.hash[order], words.row[order]
-                new = np.ones(len(term), dtype=bool)
-                new[1:] = (term[1:] != term[:-1]) | (row[1:] != row[:-1])
-                held.append(term[new])
-                size += int(new.sum())
-                if size > 1 << 23:
-                    yield flush()
-                    held, size = [], 0
-        if size:
-            yield flush()
-
-    low, high = (total * np.exp(-x) for x in reversed(band))
-    terms = (docs.select("text").mapInArrow(count, "term long, docs long").groupBy("term").agg(F.sum("docs").alias("docs"))
-             .where((F.col("docs") >= max(low, 2)) & (F.col("docs") <= high)).select("term").toPandas())
-    return np.sort(terms["term"].to_numpy(dtype=np.int64).view(np.uint64))
+            for found in terms(batch):
+                found, times = np.unique(found[shared.value.levels(found) > 0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], ["term", "docs"])
+
+    counted = docs.select("text").mapInArrow(count, "term long, docs long").groupBy("term").agg(F.sum("docs").alias("docs"))
+    kept = counted.where((F.col("docs") >= low) & (F.col("docs") <= high)).select("term").toPandas()
+    return np.sort(kept["term"].to_numpy(dtype=np.int64).view(np.uint64))
 
 
 def _text_fingerprints(texts: pa.Array, lexicon: np.ndarray) -> list[str]:
@@ -114,7 +118,11 @@ def _likeness(a: str, b: str) -> float:
     return float((left == right)[filled].mean()) if filled.any() else 0.0
 
 
-@arrow_udf("double")
-def likeness(a: pa.Array, b: pa.Array) -> pa.Array:
+def likeness(a: Column | str, b: Column | str) -> Column:
     """Share of lexicons on which two fingerprints agree, of those that keep a term of either text."""
-    return pa.array([None if x is None or y is None else _likeness(x, y) for x, y in zip(a.to_pylist(), b.to_pylist())], pa.float64())
+
+    @arrow_udf("double")
+    def compare(a: pa.Array, b: pa.Array) -> pa.Array:
+        return pa.array([None if x is None or y is None else _likeness(x, y) for x, y in zip(a.to_pylist(), b.to_pylist())], pa.float64())
+
+    return compare(a, b)

@@ -9,8 +9,9 @@ documents link when the Jaccard similarity of their sets reaches ``percent`` / 1
   among the first few of each, the prefix. Tokens that occur once cannot match anything.
 * The prefix adapts: where it holds frequent tokens and so would raise many candidates, a
   document takes a longer one and demands as many shared tokens more before verification.
-* Candidates are compared through pivots. Per token, every holder is compared with one
-  document; what links is joined into a component. Then only holders that are not in the
+* Candidates are compared through pivots. Per token one holder is drawn; every document is
+  compared with the first drawn of its tokens' pivots, and what links is joined into a
+  component. Then only holders that are not in the
   token's main component are compared with the rest, so a group of copies costs about
   its size and not its square, and no link between different groups is lost.
 * Pairs are verified on the full sets.
@@ -43,7 +44,7 @@ COUNT_STEPS = (1, 2, 3, 4, 6, 8, 12, 16, 32, 64, 128, 512, 2048, 8192, 65536)
 #: Prefix extensions that a document may choose, and the cost of verifying a pair in postings read.
 MATCHES = np.array([1, 2, 3, 4, 6, 8])
 VERIFY_COST = 50
-PIVOT_ROUNDS = 2
+PIVOT_ROUNDS = 3
 
 _PREFIXES = ("doc_id long, n long, set_id binary, matches int, prefix array<struct<token:long,place:int>>, shingles binary")
 
@@ -105,16 +106,18 @@ def _enough(pairs: DataFrame, percent: int) -> DataFrame:
     return (pairs.withColumn("o", overlap).withColumn("m", m)
             .where("x.place < x.n - o + m AND y.place < y.n - o + m")
             .where(F.col("o") <= F.least("x.n", "y.n"))
-            .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"), "m")
+            .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"), "m")
             .groupBy("a", "b").agg(F.count("*").alias("shared"), F.first("m").alias("m"))
             .where("shared >= m").select("a", "b"))
 
 
 def _pivot_pairs(postings: DataFrame, turn: int, percent: int) -> DataFrame:
-    """Each holder of a token beside the token's pivot, a holder chosen by hash."""
-    pivots = (postings.groupBy("token").agg(F.min(F.struct(F.xxhash64("x.set_id", F.lit(turn)).alias("draw"), "x")).alias("y"), F.count("*").alias("holders"))
+    """Each document beside one pivot: of its tokens' pivots the one that comes first by hash."""
+    draw = lambda set_id: F.xxhash64(set_id, F.lit(turn))
+    pivots = (postings.groupBy("token").agg(F.min(F.struct(draw("x.set_id").alias("draw"), "x")).alias("y"), F.count("*").alias("holders"))
               .where("holders > 1").select("token", F.col("y.x").alias("y")))
-    return _enough(postings.join(pivots, "token").where("x.set_id <> y.set_id"), percent)
+    pairs = _enough(postings.join(pivots, "token").where("x.set_id <> y.set_id"), percent)
+    return pairs.groupBy("a").agg(F.min(F.struct(draw("b"), "b")).alias("first")).select("a", F.col("first.b").alias("b"))
 
 
 def _cross_pairs(postings: DataFrame, roots: DataFrame, percent: int) -> DataFrame:

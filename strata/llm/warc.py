@@ -82,7 +82,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = MIN_R
                     if out is not None:
                         out.close()
                     name, offset = f"{uuid.uuid4().hex}.warc.gz", 0
-                    out = store.open_output_stream(f"{root}/{name}")
+                    out = store.open_output_stream(f"{root}/{name}", compression=None)  # records are compressed one by one
                 digest = _sha1(html)
                 record = _record(page, url, html, digest, response, response is not None and page != response)
                 out.write(record)
