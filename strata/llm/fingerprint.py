@@ -30,6 +30,7 @@ from strata.llm.words import Words, mix, run_hashes, slices, split_words
 IDF_BAND = (0.7, 7.5)
 LEXICONS = 48
 _EMPTY = 0
+_MULTIPLIERS = np.random.default_rng(23).integers(0, 2**63, LEXICONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def _distinct_terms(words: Words) -> np.ndarray:
@@ -81,11 +82,10 @@ def _text_fingerprints(texts: pa.Array, lexicon: np.ndarray) -> list[str]:
             out.append(f"w{int(whole[i]):016x}" if own.stop > own.start else "w")
             continue
         level = len(terms).bit_length() - 1
-        # Bit b of a term's draw for lexicon j halves the chance: level l keeps 1 term in 2**l.
-        draws = mix(terms[:, None] ^ np.arange(1, LEXICONS + 1, dtype=np.uint64)[None] * np.uint64(0x9E3779B97F4A7C15), 9)
+        draws = terms[:, None] * _MULTIPLIERS[None]  # the high bits are random for each lexicon
         parts = []
         for bits in (level, level + 1):
-            kept = (draws & np.uint64((1 << bits) - 1)) == 0
+            kept = draws >> np.uint64(64 - bits) == 0 if bits else np.ones(draws.shape, dtype=bool)  # 1 term in 2**bits
             joined = np.where(kept, mix(terms, 10)[:, None], np.uint64(0)).sum(axis=0, dtype=np.uint64)  # of the sorted distinct terms
             short = (mix(joined, 12) >> np.uint64(48)).astype(np.int64)
             short = np.where(kept.any(axis=0), np.maximum(short, 1), _EMPTY)

@@ -9,9 +9,9 @@ documents link when the Jaccard similarity of their sets reaches ``percent`` / 1
   among the first few of each, the prefix. Tokens that occur once cannot match anything.
 * The prefix adapts: where it holds frequent tokens and so would raise many candidates, a
   document takes a longer one and demands as many shared tokens more before verification.
-* Candidates are compared through pivots. Per token one holder is drawn; every document is
-  compared with the first drawn of its tokens' pivots, and what links is joined into a
-  component. Then only holders that are not in the
+* Candidates are compared through pivots. Each token has one, a central holder; every
+  document is compared with the most central pivot of its tokens, and what links is joined
+  into a component. Then only holders that are not in the
   token's main component are compared with the rest, so a group of copies costs about
   its size and not its square, and no link between different groups is lost.
 * Pairs are verified on the full sets.
@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
@@ -46,7 +46,7 @@ MATCHES = np.array([1, 2, 3, 4, 6, 8])
 VERIFY_COST = 50
 PIVOT_ROUNDS = 3
 
-_PREFIXES = ("doc_id long, n long, set_id binary, matches int, prefix array<struct<token:long,place:int>>, shingles binary")
+_PREFIXES = ("doc_id long, n long, set_id binary, matches int, alone int, prefix array<struct<token:long,place:int>>, shingles binary")
 
 
 def _token_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -95,7 +95,7 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").select("a", "b", "a_set", "b_set").mapInArrow(similar, "a binary, b binary")
 
 
-def _enough(pairs: DataFrame, percent: int) -> DataFrame:
+def _enough(pairs: DataFrame, percent: int, *kept: Column) -> DataFrame:
     """Pairs that share as many prefix tokens as their lengths demand, from one row per shared token.
 
     With sets of x and y tokens an overlap of o = ceil(p (x + y) / (100 + p)) is needed.
@@ -106,18 +106,23 @@ def _enough(pairs: DataFrame, percent: int) -> DataFrame:
     return (pairs.withColumn("o", overlap).withColumn("m", m)
             .where("x.place < x.n - o + m AND y.place < y.n - o + m")
             .where(F.col("o") <= F.least("x.n", "y.n"))
-            .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"), "m")
-            .groupBy("a", "b").agg(F.count("*").alias("shared"), F.first("m").alias("m"))
-            .where("shared >= m").select("a", "b"))
+            .withColumns({"a": F.col("x.set_id"), "b": F.col("y.set_id")})
+            .groupBy("a", "b").agg(F.count("*").alias("shared"), F.first("m").alias("m"), *kept)
+            .where("shared >= m").drop("shared", "m"))
 
 
 def _pivot_pairs(postings: DataFrame, turn: int, percent: int) -> DataFrame:
-    """Each document beside one pivot: of its tokens' pivots the one that comes first by hash."""
-    draw = lambda set_id: F.xxhash64(set_id, F.lit(turn))
-    pivots = (postings.groupBy("token").agg(F.min(F.struct(draw("x.set_id").alias("draw"), "x")).alias("y"), F.count("*").alias("holders"))
+    """Each document beside one pivot: of its tokens' pivots the most central.
+
+    A copy with few tokens of its own (``alone``, in thousandths) is near all other copies.
+    The first turn takes the very one with the fewest, later turns draw among such.
+    """
+    order = lambda x: F.struct(F.floor(F.col(f"{x}.alone") / (20 if turn else 1)).alias("rank"), F.xxhash64(f"{x}.set_id", F.lit(turn)).alias("draw"))
+    pivots = (postings.groupBy("token").agg(F.min(F.struct(order("x").alias("order"), "x")).alias("y"), F.count("*").alias("holders"))
               .where("holders > 1").select("token", F.col("y.x").alias("y")))
-    pairs = _enough(postings.join(pivots, "token").where("x.set_id <> y.set_id"), percent)
-    return pairs.groupBy("a").agg(F.min(F.struct(draw("b"), "b")).alias("first")).select("a", F.col("first.b").alias("b"))
+    beside = postings.join(pivots, "token").where("x.set_id <> y.set_id")
+    pairs = _enough(beside.withColumn("order", order("y")), percent, F.first("order").alias("order"))
+    return pairs.groupBy("a").agg(F.min(F.struct("order", "b")).alias("first")).select("a", F.col("first.b").alias("b"))
 
 
 def _cross_pairs(postings: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
@@ -149,18 +154,18 @@ def near_copy_groups(docs: DataFrame, size: int = SIZE, percent: int = PERCENT,
     shared = docs.sparkSession.sparkContext.broadcast(build_sketch(texts, tokens, log2_cells, steps=COUNT_STEPS))
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int32(),
+        kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int32(),
                  pa.list_(pa.struct([("token", pa.int64()), ("place", pa.int32())])), pa.binary()]
-        names = ["doc_id", "n", "set_id", "matches", "prefix", "shingles"]
+        names = ["doc_id", "n", "set_id", "matches", "alone", "prefix", "shingles"]
         for batch in batches:
             for part in slices(batch):
                 sets = _token_sets(part.column("text"), size)
                 levels = shared.value.levels(np.concatenate([np.zeros(0, dtype=np.uint64), *sets]))
                 ends = np.cumsum([len(s) for s in sets])
-                keys, matches, tokens_, places, lengths, kept = [], [], [], [], [], []
+                keys, matches, alone, tokens_, places, lengths, kept = [], [], [], [], [], [], []
                 for own, end in zip(sets, ends):
                     if not len(own):
-                        keys.append(None), matches.append(0), lengths.append(0), kept.append(None)
+                        keys.append(None), matches.append(0), alone.append(0), lengths.append(0), kept.append(None)
                         continue
                     level = levels[end - len(own):end]
                     order, m = _prefix(level, percent)
@@ -168,6 +173,7 @@ def near_copy_groups(docs: DataFrame, size: int = SIZE, percent: int = PERCENT,
                     raw = own.tobytes()
                     keys.append(hashlib.blake2b(raw, digest_size=16).digest())
                     matches.append(m)
+                    alone.append(1000 * int((level == 1).sum()) // len(own))
                     tokens_.append(own[order[place]]), places.append(place), lengths.append(len(place))
                     kept.append(raw if len(place) else None)
                 flat = pa.StructArray.from_arrays([pa.array(np.concatenate([np.zeros(0, np.uint64), *tokens_]).view(np.int64)),
@@ -175,14 +181,14 @@ def near_copy_groups(docs: DataFrame, size: int = SIZE, percent: int = PERCENT,
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), flat)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array([len(s) for s in sets], kinds[1]), pa.array(keys, kinds[2]),
-                     pa.array(matches, kinds[3]), lists.cast(kinds[4]), pa.array(kept, kinds[5])], names)
+                     pa.array(matches, kinds[3]), pa.array(alone, kinds[4]), lists.cast(kinds[5]), pa.array(kept, kinds[6])], names)
 
     rows = stored(texts.mapInArrow(prefixes, _PREFIXES), "shingle-prefixes")
     candidates = rows.where("shingles IS NOT NULL")
     sets = candidates.select("set_id", "shingles").dropDuplicates(["set_id"])
-    postings = stored(candidates.select("set_id", "n", "matches", "prefix").dropDuplicates(["set_id"])
-                      .select(F.struct("set_id", "n", "matches").alias("x"), F.explode("prefix").alias("t"))
-                      .select(F.col("t.token").alias("token"), F.struct("x.set_id", "x.n", "x.matches", "t.place").alias("x")), "shingle-postings")
+    postings = stored(candidates.select("set_id", "n", "matches", "alone", "prefix").dropDuplicates(["set_id"])
+                      .select(F.struct("set_id", "n", "matches", "alone").alias("x"), F.explode("prefix").alias("t"))
+                      .select(F.col("t.token").alias("token"), F.struct("x.set_id", "x.n", "x.matches", "x.alone", "t.place").alias("x")), "shingle-postings")
 
     links = None
     for turn in range(PIVOT_ROUNDS):
