@@ -87,7 +87,7 @@ def backfill(spark: SparkSession, silver_path: str, table_name: str, recomputed:
     """
     in_range = F.col("sale_date").between(F.lit(start), F.lit(end))
     fresh = recomputed.where(in_range)
-    stored = lake.read_silver(spark, silver_path)
+    stored = spark.table(table_name).select(*silver.SILVER_COLUMNS)
     months = fresh.select("year", "month").unionByName(stored.where(in_range).select("year", "month")).distinct()
     kept = stored.join(months, ["year", "month"], "left_semi").where(~F.coalesce(in_range, F.lit(False)))
     new_rows = incremental.materialise(kept.unionByName(fresh).select(*silver.SILVER_COLUMNS))
@@ -289,7 +289,7 @@ def compact_files(spark: SparkSession, table_name: str, target_bytes: int = 128
     path = catalog.table_location(spark, table_name)
     parts = catalog.partition_columns(spark, table_name)
     new_path = f"{lake_root or new_run_dir(spark, 'compact_files')}/compacted"
-    incremental.compact(spark, path, new_path, parts, target_bytes)
+    incremental.compact(spark, path, new_path, parts, target_bytes, rows=spark.table(table_name))
     catalog.register_table(spark, table_name, new_path)
     return spark.table(table_name)
 

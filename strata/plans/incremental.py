@@ -132,7 +132,7 @@ def replace_partitions(spark: SparkSession, table_name: str, path: str, new_rows
     if present:
         overwrite_partitions(new_rows, path, partition_cols)
     emptied = [t for t in touched if tuple(t[c] for c in partition_cols) not in present]
-    catalog.refresh_partitions(spark, table_name)
+    catalog.add_partitions(spark, table_name, [dict(zip(partition_cols, p)) for p in present])
     for spec in emptied:
         catalog.drop_partition(spark, table_name, spec)
     spark.catalog.refreshTable(table_name)
@@ -173,12 +173,14 @@ def compacted_rows_per_file(spark: SparkSession, path: str, target_bytes: int) -
 
 
 def compact(spark: SparkSession, path: str, new_path: str, partition_cols: list[str],
-            target_bytes: int = 128 * 1024 * 1024) -> None:
+            target_bytes: int = 128 * 1024 * 1024, rows: DataFrame | None = None) -> None:
     """Rewrite the table at ``path`` into fewer files near ``target_bytes`` at ``new_path``.
 
+    ``rows`` are what readers of the table see, if that is less than the folder holds.
+
     Rows and partition values are unchanged. The old files are not touched, so
     readers see the old table until they are switched to ``new_path``.
     """
     per_file = compacted_rows_per_file(spark, path, target_bytes)
-    df = spark.read.parquet(path)
+    df = spark.read.parquet(path) if rows is None else rows
     write_parquet(df, new_path, partition_cols, mode="errorifexists", max_records_per_file=per_file)

@@ -36,13 +36,15 @@ def _same_location(a: str | None, b: str) -> bool:
     return a is not None and norm(a) == norm(b)
 
 
-def register_table(spark: SparkSession, name: str, path: str, source: str = "parquet") -> None:
+def register_table(spark: SparkSession, name: str, path: str, source: str = "parquet",
+                   written: list[dict] | None = None) -> None:
     """Register an external table over ``path`` (schema and partitions discovered) and
     bring its partition list up to date.
 
-    Registering the same location again only refreshes the partition list, so a
+    Registering the same location again only extends the partition list, so a
     writer can call this after every append to make new partitions visible to
-    readers of the name. Registering a new location switches readers of the name
+    readers of the name. It then names the partitions it has ``written``; otherwise
+    all folders are taken in, those of partitions dropped earlier too. Registering a new location switches readers of the name
     to it (the old entry is dropped; external data is never deleted).
     """
     database = name.split(".")[0] if "." in name else None
@@ -52,7 +54,11 @@ def register_table(spark: SparkSession, name: str, path: str, source: str = "par
         spark.sql(f"DROP TABLE {_quote(name)}")
     if not spark.catalog.tableExists(name):
         spark.catalog.createTable(name, path=path, source=source)
-    refresh_partitions(spark, name)
+        written = None
+    if written is None:
+        refresh_partitions(spark, name)
+    else:
+        add_partitions(spark, name, written)
 
 
 def refresh_partitions(spark: SparkSession, name: str) -> None:
@@ -84,17 +90,22 @@ def partition_values(spark: SparkSession, name: str, column: str) -> list:
     return [s.get(column) for s in partition_specs(spark, name)]
 
 
-def drop_partition(spark: SparkSession, name: str, spec: dict) -> None:
-    """Remove one partition from the catalog; an external table keeps its files."""
+def _partition_clause(spec: dict) -> str:
     def lit(v) -> str:
         return "NULL" if v is None else "'" + str(v).replace("'", "''") + "'"
-    cols = ", ".join(f"`{k}` = {lit(v)}" for k, v in spec.items())
-    spark.sql(f"ALTER TABLE {_quote(name)} DROP IF EXISTS PARTITION ({cols})")
+    return "PARTITION (" + ", ".join(f"`{k}` = {lit(v)}" for k, v in spec.items()) + ")"
 
 
-def list_partitions(spark: SparkSession, name: str) -> DataFrame:
-    """``SHOW PARTITIONS`` as a frame with one ``partition`` text column."""
-    return spark.sql(f"SHOW PARTITIONS {_quote(name)}")
+def add_partitions(spark: SparkSession, name: str, specs: list[dict]) -> None:
+    """Make partitions just written visible to readers of the name, and no others."""
+    if specs:
+        spark.sql(f"ALTER TABLE {_quote(name)} ADD IF NOT EXISTS {' '.join(map(_partition_clause, specs))}")
+    spark.catalog.refreshTable(name)
+
+
+def drop_partition(spark: SparkSession, name: str, spec: dict) -> None:
+    """Remove one partition from the catalog; an external table keeps its files."""
+    spark.sql(f"ALTER TABLE {_quote(name)} DROP IF EXISTS {_partition_clause(spec)}")
 
 
 def create_table_as(spark: SparkSession, name: str, query: DataFrame, partition_cols: list[str],

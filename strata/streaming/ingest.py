@@ -27,6 +27,9 @@ from strata.sources.files import relative_path, text_schema
 
 log = logging.getLogger(__name__)
 
+#: Files count as new whatever their time; by default a stream skips those a week behind the newest.
+ANY_AGE = "36500d"
+
 
 def _run(writer, checkpoint: str, path: str, timeout_s: float | None, max_batches: int | None = None) -> None:
     """Run a stream to completion of everything available, or stop it after ``max_batches``.
@@ -69,10 +72,10 @@ def load_new_files(spark: SparkSession, landing_root: str, source: LandingSource
     now = utc(now)
     base = f"{landing_root.rstrip('/')}/{source.folder}"
     schema = text_schema(source.fields)
-    stream = (spark.readStream.schema(schema).option("header", True).option("nullValue", "")
+    stream = (spark.readStream.schema(schema).option("header", True).option("nullValue", "").option("escape", '"')
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
               .option("basePath", base).option("maxFilesPerTrigger", max_files_per_trigger)
-              .csv(f"{base}/dt=*"))
+              .option("maxFileAge", ANY_AGE).csv(f"{base}/dt=*"))
     rows = stream.select(
         *source.fields,
         F.to_date(F.regexp_extract("_metadata.file_path", r"/dt=([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1)).alias("dt"),
@@ -100,7 +103,7 @@ def stream_events_to_bronze(spark: SparkSession, source_path: str, schema: Struc
     """
     use_utc(spark)
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(source_path))
+              .option("maxFileAge", ANY_AGE).parquet(source_path))
     batch_time = F.current_timestamp()
     out = stream.withColumns({
         "ingest_date": F.date_format(event_time, "yyyy-MM-dd"),

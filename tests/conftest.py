@@ -1,26 +1,15 @@
-"""Shared fixtures: one local Spark session, the landed test tables and a DuckDB checker."""
+"""Shared fixtures: one local Spark session and the folders of landed test tables."""
 
 from __future__ import annotations
 
-import decimal
-import math
 import os
 import tempfile
 
-import duckdb
-import pandas as pd
 import pytest
+from table_checks import data_dir
 
 from strata.session import build_session
 
-TABLES = ["sale_landing", "customer_landing", "product_landing", "cart_events", "pos_log_lines",
-          "load_marks", "entitlements", "column_tags", "promo_periods"]
-
-
-def data_dir(scale: str) -> str:
-    root = os.environ["TEST_DATA_DIR"]
-    return os.path.join(root, scale)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -43,62 +32,3 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def sf01() -> str:
     return data_dir("sf0.01")
-
-
-def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for name in TABLES:
-        path = os.path.join(tables_dir, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, decimal.Decimal):
-        v = float(v)
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 6)
-    if isinstance(v, pd.Timestamp):
-        if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
-        return v.to_pydatetime().replace(tzinfo=None)
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None and hasattr(v, "astimezone"):
-        import datetime as _dt
-        return v.astimezone(_dt.timezone.utc).replace(tzinfo=None)
-    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
-        try:
-            return _norm(v.item())
-        except (ValueError, AttributeError):
-            return v
-    return v
-
-
-def rows_of(records, columns) -> list[tuple]:
-    out = [tuple(_norm(r[c]) for c in columns) for r in records]
-    return sorted(out, key=lambda t: tuple((x is None, str(type(x)), x if x is not None else 0) for x in t))
-
-
-def spark_rows(df) -> list[tuple]:
-    return rows_of([r.asDict() for r in df.collect()], df.columns)
-
-
-def duck_rows(con, sql: str, columns) -> list[tuple]:
-    res = con.execute(sql)
-    names = [d[0] for d in res.description]
-    recs = [dict(zip(names, row)) for row in res.fetchall()]
-    return rows_of(recs, columns)
-
-
-def assert_same_rows(df, con, sql: str) -> None:
-    """The Spark frame and the DuckDB statement return the same multiset of rows."""
-    got = spark_rows(df)
-    want = duck_rows(con, sql, df.columns)
-    assert len(got) == len(want), f"row counts differ: spark {len(got)} vs expected {len(want)}"
-    diff = [(g, w) for g, w in zip(got, want) if g != w]
-    assert not diff, f"{len(diff)} rows differ, first: {diff[:3]}"

@@ -124,7 +124,7 @@ def lake_cols():
 
 
 def test_refresh_leaves_stored_silver_and_gold_equal_to_a_full_build(spark, sf001):
-    from conftest import spark_rows
+    from table_checks import spark_rows
     from strata.jobs import incremental
     from strata.plans import gold
     from strata.plans.silver import SILVER_COLUMNS

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import spark_rows
+from table_checks import spark_rows
 from strata.functions.parsing import parse_decimal_comma, parse_dot_decimal, parse_integer, parse_sale_time
 from strata.functions.text import snake_case
 from strata.operators import dedup, joins, quality, windows

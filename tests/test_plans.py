@@ -70,7 +70,7 @@ def test_discount_uses_arrow_batches(spark, sf001):
 
 
 def test_large_dimensions_take_a_shuffle_join_with_the_same_rows(spark, sf001):
-    from conftest import spark_rows
+    from table_checks import spark_rows
     from strata.plans import silver
     from strata.sources.tables import read_table
     sales = read_table(spark, sf001, "sale_landing")
