@@ -129,7 +129,6 @@ def _cross_pairs(postings: DataFrame, roots: DataFrame, percent: int) -> DataFra
     """Holders of a token outside its main component beside all holders of other components."""
     placed = (postings.withColumn("node", F.col("x.set_id")).join(roots, "node", "left")
               .select("token", "x", F.coalesce("root", "node").alias("root")))
-    placed = stored(placed, "placed-postings")
     sizes = placed.groupBy("token", "root").count()
     mains = (sizes.groupBy("token").agg(F.max(F.struct("count", "root")).alias("main"), F.count("*").alias("roots"))
              .where("roots > 1").select("token", F.col("main.root").alias("main")))
