@@ -135,7 +135,9 @@ def _cross_pairs(postings: DataFrame, roots: DataFrame, percent: int) -> DataFra
     mixed = stored(placed.join(mains, "token"), "mixed-postings")
     minor = mixed.where("root <> main").select("token", F.col("x").alias("y"), F.col("root").alias("y_root"))
     # Two minor holders meet twice, once from either side; the order keeps one of them.
-    return _enough(mixed.join(minor, "token").where("root <> y_root AND (root = main OR x.set_id < y.set_id)"), percent)
+    beside = mixed.join(minor, "token").where("root <> y_root AND (root = main OR x.set_id < y.set_id)")
+    # Main components differ between tokens; in set_id order all shared tokens of a pair are counted together.
+    return _enough(beside.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")), percent)
 
 
 def near_copy_groups(docs: DataFrame, size: int = SIZE, percent: int = PERCENT, log2_cells: int = SKETCH_LOG2_CELLS) -> DataFrame:

@@ -58,6 +58,24 @@ def test_groups_match_all_pairs(documents, seed):
     assert got == by_brute_force(rows)
 
 
+def test_one_link_joins_two_groups_of_copies(documents):
+    """The linked pair shares ten rare tokens: five are mainly held by one group, five by the other."""
+    rows = []
+    for case in range(6):
+        words = lambda name, n: [f"{name}{case}x{i}" for i in range(n)]
+        common = words("c", 90)
+        for side, other_word in (("a", 25), ("b", 65)):
+            tail = words(side, 14)
+            changed = [*common[:other_word], f"{side}{case}", *common[other_word + 1:]]
+            rows += [" ".join(changed + tail)] + [" ".join(changed + tail + [f"{side}{case}n{i}"]) for i in range(9)]
+            rows.append(" ".join(common + tail[:-2] + [f"{side}{case}end", tail[-1]]))
+    rows = list(enumerate(rows))
+    expected = by_brute_force(rows)
+    assert len({component for _, _, component in expected}) == 6
+    got = sorted(((r.doc_id, r.n_shingles, r.component_id) for r in near_copy_groups(documents(rows), log2_cells=18).collect()), key=str)
+    assert got == expected
+
+
 def test_one_document_of_each_group_stays(documents):
     text = " ".join(f"w{i}" for i in range(80))
     docs = documents([(5, text), (2, text + " more"), (2, text + " more"), (9, "other words here"), (7, None), (8, "")])
