@@ -12,6 +12,7 @@ from strata.llm.fingerprint import fingerprint, likeness, telling_terms
 from strata.llm.language_model import fit_word_model, score_texts
 from strata.llm.nearest import nearest_vectors
 from strata.llm.warc import read_records, write_archives
+from strata.llm.words import mix
 from strata.session import new_run_dir
 
 
@@ -86,3 +87,18 @@ def test_language_model_counts_base_scores_and_total_probability(spark, document
     assert abs(known + 10 ** model.new_word - 1) < 0.05
     assert score_texts(docs.limit(0), model).count() == 0
     assert fit_word_model(docs.limit(0).select("text")).tokens == 0
+
+
+def test_language_model_knows_which_word_follows_which(documents):
+    model = fit_word_model(documents([(i, "red house green tree") for i in range(20)] + [(20, "tree red")]).select("text"))
+    asked = ["red house green tree", "tree green house red", "red", "red house", "red green", "red tree", "red red", "red unseen"]
+    rows = {r.doc_id: r.score for r in score_texts(documents(list(enumerate(asked))), model).collect()}
+    assert rows[0] > rows[1] + 2
+    assert rows[3] > max(rows[4], rows[5], rows[6])
+    words = {r.key: r for r in model.vocabulary.collect()}
+    pairs = {r.key: r.gain for r in model.pairs.collect()}
+    for before, context in words.items():
+        keys = np.array(list(words), dtype=np.int64).view(np.uint64)
+        pair = mix(mix(np.full(len(keys), before, np.int64).view(np.uint64), 3) + keys, 4).view(np.int64)
+        known = sum(10 ** (words[k].log10_probability + context.log10_backoff + pairs.get(p, 0)) for k, p in zip(words, pair.tolist()))
+        assert abs(known + 10 ** (model.new_word + context.log10_backoff) - 1) < 0.05
