@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
@@ -212,16 +212,22 @@ def near_copy_groups(docs: DataFrame, size: int = SIZE, percent: int = PERCENT,
 def one_of_each_group(docs: DataFrame, **settings) -> DataFrame:
     """``docs`` without near copies: the row with the smallest doc_id of each group stays.
 
-    Of rows that repeat that doc_id the longest text stays. Rows without words are in no
-    group, and rows without an id cannot be told apart; both stay.
+    Groups are made of texts, so unrelated rows that share a doc_id both stay. Of rows in one
+    group that repeat its smallest doc_id the longest text stays. Rows without words are in no
+    group, and rows without an id are not ordered; they stay.
     """
-    groups = near_copy_groups(docs, **settings)
-    gone = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "near-copies")
-    repeated = stored(docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
-    kept = docs.join(gone, "doc_id", "left_anti")
-    order = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.length("text").desc_nulls_last(), F.xxhash64("text")))
-    again = kept.join(repeated, "doc_id", "left_semi").select("*", order.alias("__order")).where("__order = 1").drop("__order")
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(again).select(docs.columns)
+    row = ["doc_id", "__text"]
+    texts = docs.withColumn("__text", F.xxhash64("text"))
+    groups = (near_copy_groups(texts.select(F.col("__text").alias("doc_id"), "text"), **settings).where("n_shingles > 0")
+              .select(F.col("doc_id").alias("__text"), F.col("component_id").alias("group")).distinct())
+    members = stored(texts.where("doc_id IS NOT NULL").groupBy(*row).agg(F.max(F.length("text")).alias("size"), F.count("*").alias("copies"))
+                     .join(groups, "__text"), "grouped-texts")
+    first = members.groupBy("group").agg(F.min(F.struct("doc_id", -F.col("size"), "__text")).alias("first"))
+    gone = stored(members.join(first, "group").where("doc_id <> first.doc_id OR __text <> first.__text").select(*row), "near-copies")
+    repeated = stored(members.where("copies > 1").select(*row), "repeated-rows")
+    kept = texts.join(gone, row, "left_anti")
+    again = kept.join(repeated, row, "left_semi").dropDuplicates(row)
+    return kept.join(repeated, row, "left_anti").unionByName(again).select(docs.columns)
 
 
 def shingle_join(spark: SparkSession, tables_dir: str) -> DataFrame:

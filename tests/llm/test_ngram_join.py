@@ -81,3 +81,10 @@ def test_one_document_of_each_group_stays(documents):
     docs = documents([(5, text), (2, text + " more"), (2, text + " more"), (9, "other words here"), (7, None), (8, "")])
     assert sorted(r.doc_id for r in one_of_each_group(docs, log2_cells=16).collect()) == [2, 7, 8, 9]
     assert one_of_each_group(docs.limit(0), log2_cells=16).count() == 0
+
+
+def test_unrelated_texts_with_one_id_both_stay(documents):
+    text, other, third = (" ".join(f"{w}{i}" for i in range(80)) for w in "abc")
+    rows = [(1, text), (2, text + " more"), (2, other), (3, third), (3, third + " and more"), (3, other + " more")]
+    kept = one_of_each_group(documents(rows), log2_cells=16).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [(1, text), (2, other), (3, third + " and more")]
