@@ -218,18 +218,14 @@ WHERE NOT EXISTS (SELECT 1 FROM customer_landing c WHERE c.customer_id = s.custo
 """)
 
 
-def join_skew_salted(spark: SparkSession, tables_dir: str, salts: int = 32,
-                     broadcast_rows: int = 1_000_000) -> DataFrame:
+def join_skew_salted(spark: SparkSession, tables_dir: str, salts: int = 32) -> DataFrame:
     """Valid sales joined to customers whatever the key skew.
 
-    Customers are broadcast when their extract is proven small; otherwise the
-    customers that hold a large share of the sales are split over ``salts`` tasks.
+    Customers that hold a large share of the sales are split over ``salts`` tasks.
     """
     v = tables.valid_sales(spark, tables_dir).select("sale_id", "customer_id", "amount")
     c = tables.silver_customers(spark, tables_dir).select("customer_id", "region", "email")
-    extracts = read_table(spark, tables_dir, tables.CUSTOMER_LANDING)
-    return skew_join(v, c, "customer_id", salts=salts, broadcast_rows=broadcast_rows,
-                     right_bound=extracts).select(
+    return skew_join(v, c, "customer_id", salts=salts, broadcast_rows=0).select(
         "sale_id", "customer_id", "region", "email", "amount")
 
 

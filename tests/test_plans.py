@@ -84,3 +84,7 @@ def test_large_dimensions_take_a_shuffle_join_with_the_same_rows(spark, sf001):
         assert spark_rows(large) == spark_rows(small)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_skewed_sales_are_salted_at_every_size(spark, sf001):
+    assert "__salt" in plan_of(transforms.join_skew_salted(spark, sf001))
