@@ -48,25 +48,28 @@ class PieceEncoder:
         self.length = np.zeros(0, dtype=np.int64)
         self.flat = np.zeros(0, dtype=np.uint32)
 
-    def _learn(self, pieces: Words, keys: np.ndarray, at: np.ndarray) -> None:
+    def _learn(self, pieces: Words, keys: np.ndarray, at: np.ndarray, place: np.ndarray) -> None:
+        """Encode the pieces at ``at``; ``place`` is where their sorted keys belong in the cache."""
         found = self.encode([pieces.data[a:b].tobytes().decode() for a, b in zip(pieces.start[at], pieces.stop[at])])
         length = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
         start = len(self.flat) + np.cumsum(length) - length
         self.flat = np.concatenate([self.flat, np.fromiter((i for ids in found for i in ids), dtype=np.uint32, count=int(length.sum()))])
-        keys, start, length = np.concatenate([self.keys, keys]), np.concatenate([self.start, start]), np.concatenate([self.length, length])
-        order = np.argsort(keys, kind="stable")
-        self.keys, self.start, self.length = keys[order], start[order], length[order]
+        self.keys, self.start, self.length = (np.insert(have, place, new) for have, new in ((self.keys, keys), (self.start, start), (self.length, length)))
 
     def __call__(self, texts: pa.Array) -> TokenRows:
         pieces = self.cut(texts)
         keys, at, which = np.unique(pieces.hash, return_index=True, return_inverse=True)
-        new = ~np.isin(keys, self.keys)
+        place = np.searchsorted(self.keys, keys)
+        new = np.ones(len(keys), dtype=bool)
+        inside = place < len(self.keys)
+        new[inside] = self.keys[place[inside]] != keys[inside]
         if new.any():
             if len(self.keys) + int(new.sum()) > CACHE_PIECES:
                 self._clear()
-                new[:] = True
-            self._learn(pieces, keys[new], at[new])
-        place = np.searchsorted(self.keys, keys)[which]
+                new[:], place[:] = True, 0
+            self._learn(pieces, keys[new], at[new], place[new])
+            place = np.searchsorted(self.keys, keys)
+        place = place[which]
         length = self.length[place]
         ends = np.cumsum(length)
         total = int(ends[-1]) if len(ends) else 0
