@@ -96,6 +96,28 @@ WHERE rank <= 10
 """)
 
 
+def gold_region_at_sale(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Monthly valid revenue by the region a customer had when buying, beside the region known now."""
+    out = gold.revenue_by_region_at_sale(tables.silver_sales(spark, tables_dir), tables.landed(spark, tables_dir, tables.CUSTOMER_LANDING))
+    path = lake.Lake(lake_root or new_run_dir(spark, "gold_region_at_sale")).path("gold", "region_at_sale")
+    overwrite_table(out, path)
+    return spark.read.schema(out.schema).parquet(path)
+
+
+GOLD_REGION_AT_SALE_SQL = over_silver("""
+, at_sale AS (
+  SELECT v.*, coalesce(
+    (SELECT {'r': arg_max_null(region, (landed_at, source_file))} FROM customer_landing c
+     WHERE c.customer_id = v.customer_id AND c.landed_at <= v.sold_at HAVING count(*) > 0),
+    (SELECT {'r': arg_min_null(region, (landed_at, source_file))} FROM customer_landing c
+     WHERE c.customer_id = v.customer_id HAVING count(*) > 0)).r AS region
+  FROM v)
+SELECT coalesce(region, 'UNKNOWN') AS region_at_sale, customer_region AS region_now, year, month,
+       CAST(sum(CAST(round(amount * 100) AS BIGINT)) AS DOUBLE) / 100 AS revenue, count(*) AS sale_count
+FROM at_sale GROUP BY ALL
+""")
+
+
 def star_schema(silver_df: DataFrame) -> dict[str, DataFrame]:
     """Split silver sales into a fact and its customer, product, date and channel dimensions."""
     fact = silver_df.select("sale_id", "customer_id", "product_id", "sale_date", "channel",

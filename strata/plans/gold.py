@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.money import cents_to_money, half_up_ratio, to_cents
+from strata.functions.money import cents_to_money, half_up_ratio, sum_money, to_cents
+from strata.operators.joins import skew_join
+from strata.plans.silver import UNKNOWN_REGION
 
 GOLD_KEYS = ["customer_region", "product_category", "year", "month"]
 GOLD_COLUMNS = GOLD_KEYS + ["revenue", "sale_count", "avg_ticket", "last_sale_at"]
@@ -62,18 +64,34 @@ def average_by_region_category(silver: DataFrame) -> DataFrame:
 def top_customers(silver: DataFrame, k: int = 10) -> DataFrame:
     """Customers ranked by valid revenue; every customer ranked <= k is kept, ties included.
 
-    The rank needs a global order over per-customer totals. Totals are already one
-    row per customer; the ranking window runs over them after a pre-filter that
-    keeps only totals at or above the k-th largest total (a scalar subquery over a
-    distributed top-k), so the single ordered partition holds at most k plus ties.
+    Filtering on the rank lets Spark keep only the first ``k`` ranks of each task before
+    the rest meet in one ordered partition.
     """
     per = (valid_sales(silver).groupBy("customer_id")
            .agg(F.sum(to_cents("amount")).alias("__cents"), F.count(F.lit(1)).alias("sale_count"),
                 F.max("customer_name").alias("customer_name")))
-    # The k-th largest total: a rank <= k needs fewer than k customers strictly above it.
-    cutoff = per.select("__cents").orderBy(F.col("__cents").desc()).limit(k).agg(F.min("__cents"))
-    head = per.where(F.col("__cents") >= cutoff.scalar())
-    ranked = head.withColumn("rank", F.rank().over(Window.orderBy(F.col("__cents").desc())).cast("int"))
+    ranked = per.withColumn("rank", F.rank().over(Window.orderBy(F.col("__cents").desc())).cast("int"))
     return ranked.where(F.col("rank") <= k).select(
         "customer_id", "customer_name", cents_to_money("__cents").alias("revenue"),
         F.col("sale_count").cast("bigint"), "rank")
+
+
+def region_history(customer_landing: DataFrame) -> DataFrame:
+    """Each customer's regions over time as one array of (landed_at, source_file, region), copies once."""
+    return customer_landing.groupBy("customer_id").agg(F.collect_set(F.struct("landed_at", "source_file", "region")).alias("regions"))
+
+
+def revenue_by_region_at_sale(silver: DataFrame, customer_landing: DataFrame) -> DataFrame:
+    """Valid revenue and sales by the customer's region when buying, their region now, year and month.
+
+    The region when buying comes from the latest extract that had landed by then, or from
+    the earliest one. A customer's extracts are one row, so a sale never multiplies, and
+    customers with very many sales are dealt over several tasks.
+    """
+    sales = valid_sales(silver).select("customer_id", "sold_at", F.col("customer_region").alias("region_now"), "year", "month", "amount")
+    joined = skew_join(sales, region_history(customer_landing), "customer_id", how="left", right_bound=customer_landing)
+    by_then = F.array_max(F.filter("regions", lambda r: r["landed_at"] <= F.col("sold_at")))
+    region = F.coalesce(by_then, F.array_min("regions"))["region"]
+    keys = ["region_at_sale", "region_now", "year", "month"]
+    return (joined.withColumn("region_at_sale", F.coalesce(region, F.lit(UNKNOWN_REGION))).groupBy(*keys)
+            .agg(sum_money("amount").alias("revenue"), F.count(F.lit(1)).alias("sale_count")))
