@@ -60,8 +60,8 @@ def resolve_choice(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cart.resolve_line_prices(_events(spark, tables_dir))
 
 
-def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cart.messages(_events(spark, tables_dir))
+def _messages(spark: SparkSession, tables_dir: str, type_name: str | None = None) -> DataFrame:
+    return cart.messages(_events(spark, tables_dir), type_name)
 
 
 def cart_abandonment(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,7 +97,7 @@ FROM per GROUP BY session_date
 
 def cart_checkout_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Checkout messages against silver amounts per sale id, with a status."""
-    k = cart.checkouts_by_sale(_messages(spark, tables_dir))
+    k = cart.checkouts_by_sale(_messages(spark, tables_dir, "checkout"))
     s = tables.silver_sales(spark, tables_dir).where(F.col("sale_id").isNotNull()) \
         .select("sale_id", F.col("amount").alias("silver_amount"))
     out = cart.reconcile(k, s, "cart_total", "silver_amount", "cart_only", "silver_only")
@@ -124,7 +124,7 @@ def join_sort_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     Both sides are large and keyed by sale id, so neither is broadcast: each is
     shuffled once on the key and merged.
     """
-    k = (_messages(spark, tables_dir).where((F.col("type") == "checkout") & F.col("sale_id").isNotNull())
+    k = (_messages(spark, tables_dir, "checkout").where(F.col("sale_id").isNotNull())
          .select("sale_id", "event_key", F.col("total").alias("cart_total")))
     s = tables.silver_sales(spark, tables_dir).select("sale_id", "amount")
     return s.hint("merge").join(k, "sale_id", "inner").select("sale_id", "event_key", "amount", "cart_total")

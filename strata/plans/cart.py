@@ -1,9 +1,10 @@
-"""Cart message processing: JSON bodies parsed with a declared schema, dead letters,
-flattening into root and child tables, and session and checkout analytics.
+"""Cart message processing: JSON bodies read with declared types, dead letters, flattening
+into root and child tables, and session and checkout analytics.
 
-Parsing uses ``from_json`` (JVM-side, no Python): a field holding a value of the
-wrong JSON type becomes NULL while the rest of the record is kept. A body is
-well-formed only when it is one complete JSON object.
+Bodies are parsed into variants (JVM-side, no Python), which remember the JSON type of every
+value: a field holding a value of another type becomes NULL while the rest of the record is
+kept. A body is well-formed only when it is one complete JSON object and nothing else; an
+object that repeats a field name is refused.
 """
 
 from __future__ import annotations
@@ -14,24 +15,61 @@ from pyspark.sql import functions as F
 from strata.functions.parsing import parse_dot_decimal
 from strata.operators.dedup import latest_per_key
 
-BODY_SCHEMA = (
-    "type STRING, ts TIMESTAMP, session STRING, customer_id BIGINT, channel STRING, "
-    "device STRUCT<os: STRING, app_version: STRING>, "
-    "lines ARRAY<STRUCT<product_id: BIGINT, qty: INT, price: DOUBLE>>, "
-    "sale_id BIGINT, total DOUBLE, method STRING, coupon STRING, note STRING")
-BODY_FIELDS = ["type", "ts", "session", "customer_id", "channel", "device", "lines", "sale_id", "total",
-               "method", "coupon", "note"]
 EVENT_KEYS = ["shard", "seq_no", "event_key", "received_at"]
+ISO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2})?$"
 
-# Lines with the price kept as text, so a price sent as a number or as a string can be resolved.
-LINES_AS_TEXT_SCHEMA = "lines ARRAY<STRUCT<product_id: BIGINT, qty: INT, price: STRING>>"
+
+def _value(of: Column | str, name: str) -> tuple[Column, Column]:
+    """A field of a variant object, and its type: STRING, BIGINT, DECIMAL(..), DOUBLE, BOOLEAN, VOID, ARRAY<..> or OBJECT<..>."""
+    value = F.try_variant_get(F.col(of) if isinstance(of, str) else of, f"$.{name}", "variant")
+    return value, F.schema_of_variant(value)
+
+
+def text_field(of: Column | str, name: str) -> Column:
+    value, kind = _value(of, name)
+    return F.when(kind == "STRING", F.try_variant_get(value, "$", "string"))
+
+
+def integer_field(of: Column | str, name: str, type_name: str = "bigint") -> Column:
+    value, kind = _value(of, name)
+    return F.when(kind == "BIGINT", F.try_variant_get(value, "$", type_name))
+
+
+def number_field(of: Column | str, name: str) -> Column:
+    value, kind = _value(of, name)
+    return F.when((kind == "BIGINT") | (kind == "DOUBLE") | kind.startswith("DECIMAL"), F.try_variant_get(value, "$", "double"))
+
+
+def _object_field(of: str, name: str, *fields: str) -> Column:
+    value, kind = _value(of, name)
+    return F.when(kind.startswith("OBJECT"), F.struct(*[text_field(value, f).alias(f) for f in fields]))
+
+
+def _lines(of: str, price) -> Column:
+    """The lines array in body order; an element that is no object is NULL."""
+
+    def line(element: Column) -> Column:
+        fields = F.struct(integer_field(element, "product_id").alias("product_id"), integer_field(element, "qty", "int").alias("qty"), price(element).alias("price"))
+        return F.when(F.schema_of_variant(element).startswith("OBJECT"), fields)
+
+    return F.transform(F.try_variant_get(of, "$.lines", "array<variant>"), line)
+
+
+def parsed_body(body: Column | str = "body") -> Column:
+    """The body as a variant, or NULL when it is not one complete JSON object.
+
+    The parser ignores what follows the first value. So the body is read as the first of two
+    array elements; the second is a digest of the body, which the body cannot hold itself.
+    """
+    b = F.col(body) if isinstance(body, str) else body
+    both = F.try_parse_json(F.concat(F.lit("["), b, F.lit(',"'), F.md5(b.cast("binary")), F.lit('"]')))
+    whole = F.try_variant_get(both, "$[1]", "string") == F.md5(b.cast("binary"))
+    return F.when(whole & b.rlike(r"^\s*\{"), F.try_variant_get(both, "$[0]", "variant"))
 
 
 def well_formed(body: Column | str = "body") -> Column:
     """True when the body is one complete JSON object (empty, truncated or other text is not)."""
-    b = F.col(body) if isinstance(body, str) else body
-    as_map = F.from_json(b, "MAP<STRING, STRING>")
-    return F.coalesce(as_map.isNotNull() & F.rtrim(b).endswith("}"), F.lit(False))
+    return parsed_body(body).isNotNull()
 
 
 def malformed_reason(body: Column | str = "body") -> Column:
@@ -45,9 +83,14 @@ def malformed_reason(body: Column | str = "body") -> Column:
 
 def parse_bodies(events: DataFrame) -> DataFrame:
     """Every event with its body fields; a malformed body gives NULL in every field."""
-    parsed = F.when(well_formed("body"), F.from_json("body", BODY_SCHEMA))
-    return events.select(*EVENT_KEYS, parsed.alias("__b")).select(
-        *EVENT_KEYS, *[F.col(f"__b.{f}").alias(f) for f in BODY_FIELDS])
+    time = text_field("__b", "ts")
+    return events.select(*EVENT_KEYS, parsed_body("body").alias("__b")).select(
+        *EVENT_KEYS, text_field("__b", "type").alias("type"), F.when(time.rlike(ISO_TIME), time.try_cast("timestamp")).alias("ts"),
+        text_field("__b", "session").alias("session"), integer_field("__b", "customer_id").alias("customer_id"),
+        text_field("__b", "channel").alias("channel"), _object_field("__b", "device", "os", "app_version").alias("device"),
+        _lines("__b", lambda line: number_field(line, "price")).alias("lines"),
+        integer_field("__b", "sale_id").alias("sale_id"), number_field("__b", "total").alias("total"),
+        *[text_field("__b", f).alias(f) for f in ("method", "coupon", "note")])
 
 
 def split_dead_letters(events: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -58,10 +101,14 @@ def split_dead_letters(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def messages(events: DataFrame) -> DataFrame:
-    """Well-formed messages, one per event key (a redelivered message repeats the same body)."""
+def messages(events: DataFrame, type_name: str | None = None) -> DataFrame:
+    """Well-formed messages, one per event key (a redelivered message repeats the same body).
+
+    Messages of other types than ``type_name`` are dropped before the rest are shuffled.
+    """
     parsed = parse_bodies(events.where(well_formed("body")))
-    return parsed.dropDuplicates(["event_key"])
+    wanted = parsed if type_name is None else parsed.where(F.col("type") == type_name)
+    return wanted.dropDuplicates(["event_key"])
 
 
 def relationalize(events: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -84,12 +131,12 @@ def resolve_line_prices(events: DataFrame) -> DataFrame:
     A JSON number is taken as is; a string holding a dot-decimal number (spaces
     around it ignored) is read as that number; anything else is NULL.
     """
-    good = events.where(well_formed("body"))
-    lines = F.from_json("body", LINES_AS_TEXT_SCHEMA).getField("lines")
-    exploded = good.select("shard", "seq_no", F.posexplode(lines).alias("pos", "line"))
-    return exploded.select("shard", "seq_no", F.col("pos").cast("int"),
-                           F.col("line.product_id").alias("product_id"), F.col("line.qty").alias("qty"),
-                           parse_dot_decimal(F.col("line.price")).alias("price"))
+    def price(line: Column) -> Column:
+        return F.coalesce(number_field(line, "price"), parse_dot_decimal(text_field(line, "price")))
+
+    parsed = events.select("shard", "seq_no", parsed_body("body").alias("__b"))
+    return (parsed.select("shard", "seq_no", F.posexplode(_lines("__b", price)).alias("pos", "line"))
+            .select("shard", "seq_no", F.col("pos").cast("int"), "line.product_id", "line.qty", "line.price"))
 
 
 def session_abandonment(msgs: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from strata.functions.parsing import (as_long, parse_dot_decimal, parse_integer,
@@ -87,10 +87,11 @@ def latest_sales(bronze_sales: DataFrame) -> DataFrame:
     return kept.withColumnRenamed("__sid", "sale_id")
 
 
-def type_sales(kept: DataFrame) -> DataFrame:
-    """Parse the kept raw sale fields into silver types."""
+def type_sales(kept: DataFrame, *extra: str) -> DataFrame:
+    """Parse the kept raw sale fields into silver types; ``extra`` columns stay as they are."""
     sold_at = parse_sale_time("sold_at")
     return kept.select(
+        *extra,
         F.col("sale_id").cast("bigint").alias("sale_id"),
         as_long(kept, "customer_id").alias("customer_id"),
         as_long(kept, "product_id").alias("product_id"),
@@ -102,6 +103,14 @@ def type_sales(kept: DataFrame) -> DataFrame:
     )
 
 
+def derived_fields() -> tuple[Column, Column, Column]:
+    """Amount, sale date and validity of a typed sale; a sale is valid if it has a positive amount, a customer and a date."""
+    amount = (F.col("quantity") * F.col("unit_price")).cast("double")
+    sale_date = F.to_date("sold_at")
+    valid = (amount > 0) & F.col("customer_id").isNotNull() & sale_date.isNotNull()
+    return amount, sale_date, F.coalesce(valid, F.lit(False))
+
+
 def enrich(typed: DataFrame, customers: DataFrame, products: DataFrame,
            customer_bound: DataFrame | None = None, product_bound: DataFrame | None = None,
            unknown_region: str = UNKNOWN_REGION, uncategorized: str = UNCATEGORIZED,
@@ -114,16 +123,14 @@ def enrich(typed: DataFrame, customers: DataFrame, products: DataFrame,
     cust = broadcast_if_small(cust, customer_bound, max_broadcast_rows)
     prod = broadcast_if_small(prod, product_bound, max_broadcast_rows)
     joined = typed.join(cust, "customer_id", "left").join(prod, "product_id", "left")
-    amount = (F.col("quantity") * F.col("unit_price")).cast("double")
-    sale_date = F.to_date("sold_at")
-    valid = (amount > 0) & F.col("customer_id").isNotNull() & sale_date.isNotNull()
+    amount, sale_date, valid = derived_fields()
     return joined.select(
         "sale_id", "customer_id", "product_id", "sold_at",
         sale_date.alias("sale_date"), "channel", "customer_name",
         F.coalesce(F.col("customer_region"), F.lit(unknown_region)).alias("customer_region"),
         F.coalesce(F.col("product_category"), F.lit(uncategorized)).alias("product_category"),
         "product_brand", "quantity", "unit_price", amount.alias("amount"),
-        F.coalesce(valid, F.lit(False)).alias("is_valid"),
+        valid.alias("is_valid"),
         F.year(sale_date).alias("year"), F.month(sale_date).alias("month"),
         "ingested_at",
     )

@@ -98,3 +98,17 @@ def test_customer_versions(spark):
     out = sorted(customer_versions(spark.createDataFrame(rows, cols)).collect(), key=lambda r: r["valid_from"])
     assert [(r["valid_from"], r["valid_to"], r["is_current"], r["region"]) for r in out] == \
         [(a, c, False, "North"), (c, None, True, "South")]
+
+
+def test_values_of_another_json_type_are_null(spark):
+    bodies = ['{"coupon":5,"total":"NaN","sale_id":"7","session":true,"device":"ios","lines":{"a":1}}',
+              '{"total":12345678.5,"sale_id":7.0,"customer_id":12345678901234567890,"device":{"os":1,"app_version":"2"},"lines":[{"price":0.00001,"qty":3000000000},4,null]}',
+              '{"a":1}{"b":2}', '{"a":1} junk}', '{"a":1},{"b":2}', '{"a":1}],[{"b":2}', "[1]", None, ' {"total":1e3, "ts":"soon"}\n']
+    events = spark.createDataFrame([(i, 1, i, T, b) for i, b in enumerate(bodies)], SCHEMA)
+    rows = {r.seq_no: r for r in cart.parse_bodies(events).collect()}
+    assert all(rows[0][f] is None for f in ("coupon", "total", "sale_id", "session", "device", "lines"))
+    assert rows[1].total == 12345678.5 and rows[1].sale_id is None and rows[1].customer_id is None
+    assert tuple(rows[1].device) == (None, "2") and [x and tuple(x) for x in rows[1].lines] == [(None, None, 0.00001), None, None]
+    assert rows[8].total == 1000.0 and rows[8].ts is None
+    assert sorted(r.seq_no for r in cart.split_dead_letters(events)[1].collect()) == [2, 3, 4, 5, 6, 7]
+    assert {(r.seq_no, r.pos): r.price for r in cart.resolve_line_prices(events).collect()} == {(1, 0): 0.00001, (1, 1): None, (1, 2): None}
