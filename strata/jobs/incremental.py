@@ -65,6 +65,8 @@ def incremental_watermark(spark: SparkSession, tables_dir: str, lake_root: str |
         write_parquet(read_table(spark, tables_dir, "load_marks"), marks_path, mode="append", rebalance=False)
     rows = read_table(spark, tables_dir, tables.SALE_LANDING)
     incremental.load_after_mark(spark, rows, marks_path, "sale_landing", target, now or datetime.now(timezone.utc))
+    if not incremental.table_exists_at(spark, target):  # nothing has landed since the mark
+        return rows.limit(0)
     return spark.read.schema(rows.schema).parquet(target).select(*rows.columns)
 
 
@@ -119,20 +121,21 @@ def merge_upsert(spark: SparkSession, tables_dir: str, cut: datetime = DEFAULT_C
                  lake_root: str | None = None) -> DataFrame:
     """Upsert the silver rows of sales landed after ``cut`` into the silver table built before it.
 
-    The merged table is written to a new folder and readers of the table name
-    are switched to it only after the write succeeded.
+    The merged table is written to a new folder and readers of the name are switched
+    to it in one step, after the write succeeded. Either side may be empty.
     """
     layout = lake.Lake(lake_root or new_run_dir(spark, "merge_upsert"))
     name = f"lake_silver.{_unique_name('sales_upsert')}"
     target_v1 = layout.path("silver", "sales/v1")
     lake.write_silver(tables.silver_sales(spark, tables_dir, landed_until=cut), target_v1)
-    catalog.register_table(spark, name, target_v1)
+    parts = ["year", "month"]
+    catalog.publish(spark, name, target_v1, silver.SILVER_SCHEMA_DDL, parts)
     # The later batch is deduplicated once and checkpointed: the key check and the merge both read it.
     source = incremental.materialise(tables.silver_sales(spark, tables_dir, landed_after=cut))
     merged = incremental.upsert(spark.table(name).select(*silver.SILVER_COLUMNS), source, "sale_id")
     target_v2 = layout.path("silver", "sales/v2")
     lake.write_silver(merged, target_v2)
-    catalog.register_table(spark, name, target_v2)
+    catalog.publish(spark, name, target_v2, silver.SILVER_SCHEMA_DDL, parts)
     return spark.table(name).select(*silver.SILVER_COLUMNS)
 
 
@@ -285,12 +288,16 @@ FROM sale_landing WHERE CAST(landed_at AS DATE) >= DATE '2027-02-15' - INTERVAL
 
 def compact_files(spark: SparkSession, table_name: str, target_bytes: int = 128 * 1024 * 1024,
                   lake_root: str | None = None) -> DataFrame:
-    """Rewrite a catalog table's small files into fewer large ones and switch readers to them."""
-    path = catalog.table_location(spark, table_name)
-    parts = catalog.partition_columns(spark, table_name)
+    """Rewrite the small files of a published table into fewer large ones and switch readers in one step.
+
+    ``table_name`` is a view that ``catalog.publish`` made.
+    """
+    current = catalog.published_version(spark, table_name)
+    path = catalog.table_location(spark, current)
+    parts = catalog.partition_columns(spark, current)
     new_path = f"{lake_root or new_run_dir(spark, 'compact_files')}/compacted"
     incremental.compact(spark, path, new_path, parts, target_bytes, rows=spark.table(table_name))
-    catalog.register_table(spark, table_name, new_path)
+    catalog.publish(spark, table_name, new_path)
     return spark.table(table_name)
 
 

@@ -243,9 +243,8 @@ def dq_quarantine(spark: SparkSession, tables_dir: str, lake_root: str | None =
         append_partitioned(bad, layout.path("silver", "sales_quarantine"), ["year", "month"])
     finally:
         silver_df.unpersist()
-    stored = spark.read.parquet(layout.path("silver", "sales_quarantine"))
-    return stored.select(*silver.SILVER_COLUMNS, "reason").withColumn("year", F.col("year").cast("int")) \
-        .withColumn("month", F.col("month").cast("int"))
+    stored = spark.read.schema(silver.SILVER_SCHEMA_DDL + ", reason STRING").parquet(layout.path("silver", "sales_quarantine"))
+    return stored.select(*silver.SILVER_COLUMNS, "reason")
 
 
 DQ_QUARANTINE_SQL = over_silver("""

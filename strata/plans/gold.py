@@ -16,6 +16,8 @@ from strata.plans.silver import UNKNOWN_REGION
 
 GOLD_KEYS = ["customer_region", "product_category", "year", "month"]
 GOLD_COLUMNS = GOLD_KEYS + ["revenue", "sale_count", "avg_ticket", "last_sale_at"]
+GOLD_SCHEMA_DDL = ("customer_region STRING, product_category STRING, year INT, month INT, revenue DOUBLE, sale_count BIGINT, "
+                   "avg_ticket DOUBLE, last_sale_at TIMESTAMP")
 
 
 def valid_sales(silver: DataFrame) -> DataFrame:

@@ -62,13 +62,13 @@ def load_after_mark(spark: SparkSession, rows: DataFrame, marks_path: str, table
     """
     mark = current_mark(spark.read.parquet(marks_path), table)
     batch = rows_after_mark(rows, mark, column)
+    if batch.isEmpty():
+        log.info("%s: no rows after mark %s; mark kept", table, mark)
+        return 0, mark
     obs = Observation(f"load_{table}")
     observed = batch.observe(obs, F.count(F.lit(1)).alias("n"), F.max(column).alias("mx"))
     write_parquet(observed, target_path, mode="append")
     loaded, new_mark = int(obs.get["n"]), obs.get["mx"]
-    if loaded == 0:
-        log.info("%s: no rows after mark %s; mark kept", table, mark)
-        return 0, mark
     advance = spark.createDataFrame([(table, new_mark, now)], MARK_SCHEMA)
     write_parquet(advance, marks_path, mode="append", rebalance=False)
     log.info("%s: %d rows loaded; mark %s -> %s", table, loaded, mark, new_mark)
@@ -157,8 +157,8 @@ def expire_partitions(spark: SparkSession, table_name: str, column: str, as_of:
     return expired
 
 
-def compacted_rows_per_file(spark: SparkSession, path: str, target_bytes: int) -> int:
-    """Rows per output file so files land near ``target_bytes``, from the current bytes per row.
+def files_of_target_size(spark: SparkSession, path: str, target_bytes: int) -> int:
+    """How many files of ``target_bytes`` the Parquet data under ``path`` fills.
 
     File sizes come from a distributed listing (the binary-file source without
     its content column), so no file is opened on the driver.
@@ -166,10 +166,7 @@ def compacted_rows_per_file(spark: SparkSession, path: str, target_bytes: int) -
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
              .option("pathGlobFilter", "*.parquet").load(path).select("length"))
     total_bytes = files.agg(F.sum("length")).first()[0] or 0
-    rows = spark.read.parquet(path).count()
-    if rows == 0 or total_bytes == 0:
-        return 1
-    return max(1, int(target_bytes / (total_bytes / rows)))
+    return max(1, -(-total_bytes // target_bytes))
 
 
 def compact(spark: SparkSession, path: str, new_path: str, partition_cols: list[str],
@@ -181,6 +178,10 @@ def compact(spark: SparkSession, path: str, new_path: str, partition_cols: list[
     Rows and partition values are unchanged. The old files are not touched, so
     readers see the old table until they are switched to ``new_path``.
     """
-    per_file = compacted_rows_per_file(spark, path, target_bytes)
+    files = files_of_target_size(spark, path, target_bytes)
     df = spark.read.parquet(path) if rows is None else rows
-    write_parquet(df, new_path, partition_cols, mode="errorifexists", max_records_per_file=per_file)
+    if partition_cols:  # equal partition values lie side by side, so few files cover each
+        df = df.repartitionByRange(files, *partition_cols, F.xxhash64(*[c for c in df.columns if c not in partition_cols]))
+    else:
+        df = df.repartition(files)
+    write_parquet(df, new_path, partition_cols, mode="errorifexists", rebalance=False)

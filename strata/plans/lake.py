@@ -55,28 +55,20 @@ class Lake:
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
     """Stored silver sales in silver column order and types."""
-    df = spark.read.parquet(path)
-    return df.select(*[F.col(c).cast(t) for c, t in _silver_types()])
-
-
-def _silver_types() -> list[tuple[str, str]]:
-    pairs = [p.strip().split(" ", 1) for p in silver.SILVER_SCHEMA_DDL.split(",")]
-    return [(name, typ) for name, typ in pairs]
+    return spark.read.schema(silver.SILVER_SCHEMA_DDL).parquet(path).select(*silver.SILVER_COLUMNS)
 
 
 def write_silver(silver_df: DataFrame, path: str) -> dict:
     """Replace the silver table (partitioned by year and month); return row and invalid counts."""
-    observed, obs = silver.observe_silver(silver_df)
-    overwrite_table(observed, path, ["year", "month"])
-    metrics = dict(obs.get)
+    overwrite_table(silver_df, path, ["year", "month"])
+    stored = read_silver(silver_df.sparkSession, path)
+    metrics = stored.agg(F.count(F.lit(1)).alias("rows"), F.count_if(~F.col("is_valid")).alias("invalid_rows")).first().asDict()
     log.info("silver: %s rows written, %s invalid", metrics.get("rows"), metrics.get("invalid_rows"))
     return metrics
 
 
 def read_gold(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.parquet(path)
-    return df.select("customer_region", "product_category", F.col("year").cast("int"),
-                     F.col("month").cast("int"), "revenue", "sale_count", "avg_ticket", "last_sale_at")
+    return spark.read.schema(gold.GOLD_SCHEMA_DDL).parquet(path).select(*gold.GOLD_COLUMNS)
 
 
 def write_gold(spark: SparkSession, silver_path: str, gold_path: str) -> int:
@@ -84,7 +76,7 @@ def write_gold(spark: SparkSession, silver_path: str, gold_path: str) -> int:
     valid = read_silver(spark, silver_path).where(F.col("is_valid"))
     out = gold.gold_sales_monthly(valid)
     overwrite_table(out, gold_path, ["year", "month"])
-    written = spark.read.parquet(gold_path).count()
+    written = read_gold(spark, gold_path).count()
     log.info("gold: %d rows written", written)
     return written
 

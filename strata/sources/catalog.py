@@ -61,6 +61,35 @@ def register_table(spark: SparkSession, name: str, path: str, source: str = "par
         add_partitions(spark, name, written)
 
 
+def publish(spark: SparkSession, name: str, path: str, schema: str | None = None, partition_cols: list[str] | None = None) -> str:
+    """Switch readers of the view ``name`` to the complete table at ``path`` in one step.
+
+    The new version gets a table of its own with all its partitions; only then is the view
+    replaced. Readers see the old version or the new one, never a part. The table of the
+    version before stays, for readers that are at work on it. ``schema`` and
+    ``partition_cols`` describe a table that may be empty. Returns the version's table name.
+    """
+    import uuid
+    version = f"{name}_{uuid.uuid4().hex[:12]}"
+    if "." in name:
+        ensure_database(spark, name.split(".")[0])
+    if schema:
+        parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_cols)})" if partition_cols else ""
+        spark.sql(f"CREATE TABLE {_quote(version)} ({schema}) USING parquet{parts} LOCATION '{path}'")
+        refresh_partitions(spark, version)
+    else:
+        register_table(spark, version, path)
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS SELECT * FROM {_quote(version)}")
+    return version
+
+
+def published_version(spark: SparkSession, name: str) -> str:
+    """The table that the view ``name`` shows at present; a table is its own version."""
+    rows = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").collect()}
+    text = rows.get("View Text")
+    return text.split(" FROM ", 1)[1].replace("`", "") if text else name
+
+
 def refresh_partitions(spark: SparkSession, name: str) -> None:
     """Add partitions found in the table's folder to the catalog (no-op when unpartitioned)."""
     if partition_columns(spark, name):

@@ -61,8 +61,8 @@ def _run(writer, checkpoint: str, path: str, timeout_s: float | None, max_batche
 
 def load_new_files(spark: SparkSession, landing_root: str, source: LandingSource, bronze_path: str,
                    checkpoint: str, now: datetime | None = None, max_files_per_trigger: int = 1000,
-                   timeout_s: float | None = None, max_batches: int | None = None) -> int:
-    """Append to bronze only landing files that no earlier run has loaded; return this run's batches.
+                   timeout_s: float | None = None, max_batches: int | None = None) -> None:
+    """Append to bronze only landing files that no earlier run has loaded.
 
     The run clock ``now`` stamps every row loaded by this run. A reset is a new
     checkpoint with a new, empty bronze folder: the next run then loads every
@@ -88,7 +88,6 @@ def load_new_files(spark: SparkSession, landing_root: str, source: LandingSource
     }).select(*source.fields, *AUDIT_COLUMNS)
     writer = audited.writeStream.format("parquet").partitionBy("ingest_date").outputMode("append")
     _run(writer, checkpoint, bronze_path, timeout_s, max_batches)
-    return 0
 
 
 def stream_events_to_bronze(spark: SparkSession, source_path: str, schema: StructType | str,

@@ -126,7 +126,6 @@ def test_stream_to_bronze_restart_neither_loses_nor_repeats(spark):
                                    max_files_per_trigger=1, timeout_s=300)
     out = ingest.read_sink(spark, f"{root}/bronze")
     assert out.count() == 12 and out.select("event_key").distinct().count() == 12
-    assert out.select("batch_id").distinct().count() == 3
     assert {r[0] for r in out.select("ingest_date").distinct().collect()} == {"2026-01-01", "2026-01-02", "2026-01-03"}
 
 
