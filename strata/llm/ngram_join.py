@@ -31,14 +31,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
-from strata.llm.sketch import build_sketch
+from strata.llm.sketch import build_sketch, cells_for
 from strata.llm.storage import stored
 from strata.llm.words import mix, run_hashes, slices, split_words
 from strata.session import table_path
 
 SIZE = 5
 PERCENT = 75
-SKETCH_LOG2_CELLS = 27
+MOST_LOG2_CELLS = 27
 #: Least document counts of the sketch's levels.
 COUNT_STEPS = (1, 2, 3, 4, 6, 8, 12, 16, 32, 64, 128, 512, 2048, 8192, 65536)
 #: Prefix extensions that a document may choose, and the cost of verifying a pair in postings read.
@@ -81,21 +81,21 @@ def _shared(a: bytes, b: bytes) -> int:
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs (a, b) of classes whose full sets are similar enough."""
-    a, b = (sets.select(F.col("set_id").alias(k), F.col("shingles").alias(f"{k}_set")) for k in "ab")
+    a, b = (sets.select(F.col("set_id").alias(k), F.col("n").alias(f"{k}_n"), F.col("shingles").alias(f"{k}_set")) for k in "ab")
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for one, other in zip(batch.column("a_set"), batch.column("b_set")):
-                one, other = one.as_py(), other.as_py()
-                both = _shared(one, other)
-                keep.append(100 * both >= percent * ((len(one) + len(other)) // 8 - both))
+            sizes = (batch.column("a_n").to_numpy() + batch.column("b_n").to_numpy()).tolist()
+            for one, other, size in zip(batch.column("a_set"), batch.column("b_set"), sizes):
+                both = _shared(one.as_py(), other.as_py())
+                keep.append(100 * both >= percent * (size - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return pairs.join(a, "a").join(b, "b").select("a", "b", "a_set", "b_set").mapInArrow(similar, "a binary, b binary")
+    return pairs.join(a, "a").join(b, "b").select("a", "b", "a_n", "b_n", "a_set", "b_set").mapInArrow(similar, "a binary, b binary")
 
 
-def _enough(pairs: DataFrame, percent: int, *kept: Column) -> DataFrame:
+def _enough(pairs: DataFrame, percent: int, *kept: Column, keys: tuple[str, ...] = ("a", "b")) -> DataFrame:
     """Pairs that share as many prefix tokens as their lengths demand, from one row per shared token.
 
     With sets of x and y tokens an overlap of o = ceil(p (x + y) / (100 + p)) is needed.
@@ -107,22 +107,27 @@ def _enough(pairs: DataFrame, percent: int, *kept: Column) -> DataFrame:
             .where("x.place < x.n - o + m AND y.place < y.n - o + m")
             .where(F.col("o") <= F.least("x.n", "y.n"))
             .withColumns({"a": F.col("x.set_id"), "b": F.col("y.set_id")})
-            .groupBy("a", "b").agg(F.count("*").alias("shared"), F.first("m").alias("m"), *kept)
+            .groupBy(*keys).agg(F.count("*").alias("shared"), F.first("m").alias("m"), *kept)
             .where("shared >= m").drop("shared", "m"))
 
 
-def _pivot_pairs(postings: DataFrame, turn: int, percent: int) -> DataFrame:
-    """Each document beside one pivot: of its tokens' pivots the most central.
+def _pivot_pairs(postings: DataFrame, percent: int) -> DataFrame:
+    """Each document beside a few pivots: in every turn, of its tokens' pivots the most central.
 
     A copy with few tokens of its own (``alone``, in thousandths) is near all other copies.
     The first turn takes the very one with the fewest, later turns draw among such.
     """
-    order = lambda x: F.struct(F.floor(F.col(f"{x}.alone") / (20 if turn else 1)).alias("rank"), F.xxhash64(f"{x}.set_id", F.lit(turn)).alias("draw"))
-    pivots = (postings.groupBy("token").agg(F.min(F.struct(order("x").alias("order"), "x")).alias("y"), F.count("*").alias("holders"))
-              .where("holders > 1").select("token", F.col("y.x").alias("y")))
-    beside = postings.join(pivots, "token").where("x.set_id <> y.set_id")
-    pairs = _enough(beside.withColumn("order", order("y")), percent, F.first("order").alias("order"))
-    return pairs.groupBy("a").agg(F.min(F.struct("order", "b")).alias("first")).select("a", F.col("first.b").alias("b"))
+    def order(turn: int) -> Column:
+        return F.struct(F.floor(F.col("x.alone") / (20 if turn else 1)).alias("rank"), F.xxhash64("x.set_id", F.lit(turn)).alias("draw"))
+
+    first = [F.min(F.struct(order(turn).alias("order"), F.col("x").alias("y"))).alias(f"turn_{turn}") for turn in range(PIVOT_ROUNDS)]
+    pivots = (postings.groupBy("token").agg(F.count("*").alias("holders"), *first).where("holders > 1")
+              .select("token", F.array(*[f"turn_{turn}" for turn in range(PIVOT_ROUNDS)]).alias("pivots")))
+    beside = (postings.join(pivots, "token").select("x", F.posexplode("pivots").alias("turn", "pivot"))
+              .select("x", "turn", "pivot.*").where("x.set_id <> y.set_id"))
+    pairs = _enough(beside, percent, F.first("order").alias("order"), keys=("a", "b", "turn"))
+    return (pairs.groupBy("a", "turn").agg(F.min(F.struct("order", "b")).alias("first"))
+            .select(F.least("a", "first.b").alias("a"), F.greatest("a", "first.b").alias("b")).distinct())
 
 
 def _cross_pairs(postings: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
@@ -140,7 +145,7 @@ def _cross_pairs(postings: DataFrame, roots: DataFrame, percent: int) -> DataFra
     return _enough(beside.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")), percent)
 
 
-def near_copy_groups(docs: DataFrame, size: int = SIZE, percent: int = PERCENT, log2_cells: int = SKETCH_LOG2_CELLS) -> DataFrame:
+def near_copy_groups(docs: DataFrame, size: int = SIZE, percent: int = PERCENT, log2_cells: int | None = None) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, n_shingles and component_id.
 
     ``component_id`` is the smallest doc_id reachable over links, the row's own included.
@@ -152,7 +157,7 @@ def near_copy_groups(docs: DataFrame, size: int = SIZE, percent: int = PERCENT,
         for part in slices(batch):
             yield np.concatenate([np.zeros(0, dtype=np.uint64), *_token_sets(part.column("text"), size)])
 
-    shared = docs.sparkSession.sparkContext.broadcast(build_sketch(texts, tokens, log2_cells, steps=COUNT_STEPS))
+    shared = docs.sparkSession.sparkContext.broadcast(build_sketch(texts, tokens, log2_cells or cells_for(texts, MOST_LOG2_CELLS), steps=COUNT_STEPS))
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int32(),
@@ -176,7 +181,7 @@ def near_copy_groups(docs: DataFrame, size: int = SIZE, percent: int = PERCENT,
                     matches.append(m)
                     alone.append(1000 * int((level == 1).sum()) // len(own))
                     tokens_.append(own[order[place]]), places.append(place), lengths.append(len(place))
-                    kept.append(raw if len(place) else None)
+                    kept.append(own[level > 1].tobytes() if len(place) else None)  # others have no equal anywhere
                 flat = pa.StructArray.from_arrays([pa.array(np.concatenate([np.zeros(0, np.uint64), *tokens_]).view(np.int64)),
                                                    pa.array(np.concatenate([np.zeros(0, np.int64), *places]).astype(np.int32))], ["token", "place"])
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), flat)
@@ -185,17 +190,14 @@ def near_copy_groups(docs: DataFrame, size: int = SIZE, percent: int = PERCENT,
                      pa.array(matches, kinds[3]), pa.array(alone, kinds[4]), lists.cast(kinds[5]), pa.array(kept, kinds[6])], names)
 
     rows = stored(texts.mapInArrow(prefixes, _PREFIXES), "shingle-prefixes")
+    shared.destroy()
     candidates = rows.where("shingles IS NOT NULL")
-    sets = candidates.select("set_id", "shingles").dropDuplicates(["set_id"])
+    sets = candidates.select("set_id", "n", "shingles").dropDuplicates(["set_id"])
     postings = stored(candidates.select("set_id", "n", "matches", "alone", "prefix").dropDuplicates(["set_id"])
                       .select(F.struct("set_id", "n", "matches", "alone").alias("x"), F.explode("prefix").alias("t"))
                       .select(F.col("t.token").alias("token"), F.struct("x.set_id", "x.n", "x.matches", "x.alone", "t.place").alias("x")), "shingle-postings")
 
-    links = None
-    for turn in range(PIVOT_ROUNDS):
-        found = _links(_pivot_pairs(postings, turn, percent), sets, percent)
-        links = found if links is None else links.unionByName(found)
-    links = stored(links, "shingle-links")
+    links = stored(_links(_pivot_pairs(postings, percent), sets, percent), "shingle-links")
     roots = connected_components(links)
     links = links.unionByName(_links(_cross_pairs(postings, roots, percent), sets, percent))
     roots = stored(connected_components(links), "shingle-roots")
@@ -216,14 +218,17 @@ def one_of_each_group(docs: DataFrame, **settings) -> DataFrame:
     group that repeat its smallest doc_id the longest text stays. Rows without words are in no
     group, and rows without an id are not ordered; they stay.
     """
-    row = ["doc_id", "__text"]
-    texts = docs.withColumn("__text", F.xxhash64("text"))
-    groups = (near_copy_groups(texts.select(F.col("__text").alias("doc_id"), "text"), **settings).where("n_shingles > 0")
-              .select(F.col("doc_id").alias("__text"), F.col("component_id").alias("group")).distinct())
+    mark = "text_hash"
+    while mark in docs.columns:
+        mark += "_"
+    row = ["doc_id", mark]
+    texts = docs.withColumn(mark, F.xxhash64("text"))
+    groups = (near_copy_groups(texts.select(F.col(mark).alias("doc_id"), "text"), **settings).where("n_shingles > 0")
+              .select(F.col("doc_id").alias(mark), F.col("component_id").alias("group")).distinct())
     members = stored(texts.where("doc_id IS NOT NULL").groupBy(*row).agg(F.max(F.length("text")).alias("size"), F.count("*").alias("copies"))
-                     .join(groups, "__text"), "grouped-texts")
-    first = members.groupBy("group").agg(F.min(F.struct("doc_id", -F.col("size"), "__text")).alias("first"))
-    gone = stored(members.join(first, "group").where("doc_id <> first.doc_id OR __text <> first.__text").select(*row), "near-copies")
+                     .join(groups, mark), "grouped-texts")
+    first = members.groupBy("group").agg(F.min(F.struct("doc_id", (-F.col("size")).alias("shorter"), F.col(mark).alias("text"))).alias("first"))
+    gone = stored(members.join(first, "group").where((F.col("doc_id") != F.col("first.doc_id")) | (F.col(mark) != F.col("first.text"))).select(*row), "near-copies")
     repeated = stored(members.where("copies > 1").select(*row), "repeated-rows")
     kept = texts.join(gone, row, "left_anti")
     again = kept.join(repeated, row, "left_semi").dropDuplicates(row)

@@ -3,7 +3,8 @@
 Every task hashes its keys to cells and sends the sorted cell numbers, about one byte
 a key; the cells are dealt by range to merging tasks, which add the counts up. The
 merged sketch keeps a small level per cell instead of the count, so its size is fixed
-by ``depth`` and ``log2_cells`` alone and it can be broadcast whatever the input size.
+by ``depth`` and ``log2_cells`` alone; ``cells_for`` fits these to the texts within a bound
+that can be broadcast.
 A count is never underestimated: with more keys than cells the sketch gets less
 selective, not wrong.
 """
@@ -15,6 +16,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from strata.llm.words import mix
 
@@ -38,6 +40,12 @@ def unpack_sorted(packed: bytes) -> np.ndarray:
     return np.cumsum(raw, dtype=np.int64)[raw != 255]
 
 
+def cells_for(texts: DataFrame, most: int) -> int:
+    """log2 of about one cell per word of ``texts``, from 16 to ``most``."""
+    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return min(max(16, (total // 6).bit_length()), most)
+
+
 class CountSketch:
     """Levels of estimated counts: level i means a count of at least ``steps[i - 1]``.
 
@@ -121,7 +129,7 @@ def build_sketch(df: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[np.
     per_byte = 8 if len(steps) == 1 else 2
     size = (1 << chunk_bits) // per_byte
     rows = [np.zeros((1 << log2_cells) // per_byte, dtype=np.uint8) for _ in range(depth)]
-    for part in merged.collect():
+    for part in merged.toLocalIterator():  # a part at a time: only the finished sketch is held whole
         row, chunk = divmod(part["chunk"], 1 << LOG2_CHUNKS)
         rows[row][chunk * size:(chunk + 1) * size] = np.frombuffer(part["cells"], dtype=np.uint8)
     return CountSketch(rows, log2_cells, steps)

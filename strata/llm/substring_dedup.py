@@ -28,12 +28,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from strata.llm.sketch import build_sketch
+from strata.llm.sketch import build_sketch, cells_for
 from strata.llm.words import Words, slices, split_words
 from strata.session import table_path
 
 WINDOW = 50
-SKETCH_LOG2_CELLS = 27
+MOST_LOG2_CELLS = 30
 BUCKET_BYTES = 2 << 20
 FLUSH_WINDOWS = 1 << 21
 NO_ID = np.iinfo(np.int64).max
@@ -110,7 +110,7 @@ def _bucket_count(texts: DataFrame) -> int:
     return max(64, total // BUCKET_BYTES)
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, log2_cells: int = SKETCH_LOG2_CELLS) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, log2_cells: int | None = None) -> DataFrame:
     """``docs`` (doc_id, text, any other columns) with repeated passages cut out of ``text``.
 
     Adds ``n_words``, the words a text had, and ``n_removed``; columns of those names
@@ -135,7 +135,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, log2_cells:
                 rows, anchors = rows[new], anchors[new]
             yield anchors
 
-    shared = docs.sparkSession.sparkContext.broadcast(build_sketch(texts, anchor_keys, log2_cells, depth=2))
+    shared = docs.sparkSession.sparkContext.broadcast(build_sketch(texts, anchor_keys, log2_cells or cells_for(texts, MOST_LOG2_CELLS), depth=2))
 
     def candidate_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
