@@ -8,6 +8,7 @@ stage's result and hands it to the next.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.llm import ngram_join, packing, quality, substring_dedup, toxicity
 from strata.llm.storage import stored
@@ -15,18 +16,26 @@ from strata.llm.tokens import tokenizer_path
 from strata.session import table_path
 
 
+def _free_name(docs: DataFrame) -> str:
+    """A column name that ``docs`` does not have."""
+    name = "score"
+    while name in docs.columns:
+        name += "_"
+    return name
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     labels = spark.read.parquet(table_path(tables_dir, "labels"))
-    scored = quality.quality_score(docs, quality.fit_quality(docs, labels), "__score")
-    return scored.where(f"__score >= {quality.ACCEPT}").select(docs.columns)
+    score = _free_name(docs)
+    return quality.quality_score(docs, quality.fit_quality(docs, labels), score).where(F.col(score) >= quality.ACCEPT).select(docs.columns)
 
 
 def drop_toxic_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity models do not reject."""
     labels = spark.read.parquet(table_path(tables_dir, "labels"))
-    scored = toxicity.toxicity_score(docs, toxicity.fit_toxicity(docs, labels), "__score")
-    return scored.where(f"__score < {toxicity.REJECT}").select(docs.columns)
+    score = _free_name(docs)
+    return toxicity.toxicity_score(docs, toxicity.fit_toxicity(docs, labels), score).where(F.col(score) < toxicity.REJECT).select(docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
