@@ -65,10 +65,12 @@ def telling_terms(docs: DataFrame, band: tuple[float, float] = IDF_BAND, log2_ce
 
     counted = docs.select("text").mapInArrow(count, "term long, docs long").groupBy("term").agg(F.sum("docs").alias("docs"))
     kept = counted.where((F.col("docs") >= low) & (F.col("docs") <= high)).select("term").toPandas()
+    shared.destroy()
     return np.sort(kept["term"].to_numpy(dtype=np.int64).view(np.uint64))
 
 
-def _text_fingerprints(texts: pa.Array, lexicon: np.ndarray) -> list[str]:
+def text_fingerprints(texts: pa.Array, lexicon: np.ndarray) -> list[str]:
+    """Fingerprint of each text (null: empty)."""
     words = split_words(texts, lower=True)
     known = np.zeros(len(words.hash), dtype=bool)
     if len(lexicon):
@@ -100,7 +102,7 @@ def fingerprint(text: Column | str, lexicon: Broadcast) -> Column:
     @arrow_udf("string")
     def of_texts(texts: pa.Array) -> pa.Array:
         batch = pa.RecordBatch.from_arrays([texts], ["text"])
-        return pa.array([f for part in slices(batch) for f in _text_fingerprints(part.column("text"), lexicon.value)], pa.string())
+        return pa.array([f for part in slices(batch) for f in text_fingerprints(part.column("text"), lexicon.value)], pa.string())
 
     return of_texts(text)
 
