@@ -31,6 +31,8 @@ MIN_REVISIT_BYTES = 0
 FILE_BYTES = 256 << 20
 #: Ranges closer than this are fetched together, up to READ_BYTES at a time.
 GAP_BYTES, READ_BYTES = 64 << 10, 8 << 20
+#: Archive bytes that one task reads.
+TASK_BYTES = 8 << 20
 _INDEX = "page_id long, url string, digest string, file string, offset long, length long"
 _END = b"\r\n\r\n"
 
@@ -128,7 +130,9 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
         if source is not None:
             source.close()
 
-    return (index.select("page_id", "file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    # The index is small beside the records that it names: their lengths say how many tasks to use.
+    tasks = max(1, -(-(index.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES))
+    return (index.select("page_id", "file", "offset", "length").repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
             .mapInArrow(read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"))
 
 
