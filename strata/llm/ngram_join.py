@@ -46,7 +46,7 @@ MATCHES = np.array([1, 2, 3, 4, 6, 8])
 VERIFY_COST = 50
 PIVOT_ROUNDS = 3
 
-_PREFIXES = ("doc_id long, n long, set_id binary, matches int, alone int, prefix array<struct<token:long,place:int>>, shingles binary")
+_PREFIXES = ("doc_id long, n long, set_id binary, matches int, alone int, prefix array<struct<token:long,place:int>>, shingles array<long>")
 
 
 def _token_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -75,24 +75,15 @@ def _prefix(levels: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
     return order[:n - needed + best], best
 
 
-def _shared(a: bytes, b: bytes) -> int:
-    return len(np.intersect1d(np.frombuffer(a, dtype=np.uint64), np.frombuffer(b, dtype=np.uint64), assume_unique=True))
-
-
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) of classes whose full sets are similar enough."""
-    a, b = (sets.select(F.col("set_id").alias(k), F.col("n").alias(f"{k}_n"), F.col("shingles").alias(f"{k}_set")) for k in "ab")
+    """Those of the pairs (a, b) of classes whose full sets are similar enough.
 
-    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            sizes = (batch.column("a_n").to_numpy() + batch.column("b_n").to_numpy()).tolist()
-            for one, other, size in zip(batch.column("a_set"), batch.column("b_set"), sizes):
-                both = _shared(one.as_py(), other.as_py())
-                keep.append(100 * both >= percent * (size - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    return pairs.join(a, "a").join(b, "b").select("a", "b", "a_n", "b_n", "a_set", "b_set").mapInArrow(similar, "a binary, b binary")
+    Sets are compared row by row in the JVM: many documents may meet the same long one.
+    """
+    a, b = (sets.select(F.col("set_id").alias(k), F.col("n").alias(f"{k}_n"), F.col("shingles").alias(f"{k}_set")) for k in "ab")
+    both = F.size(F.array_intersect("a_set", "b_set"))
+    return (pairs.join(a, "a").join(b, "b").select("a", "b", (F.col("a_n") + F.col("b_n")).alias("size"), both.alias("both"))
+            .where(100 * F.col("both") >= percent * (F.col("size") - F.col("both"))).select("a", "b"))
 
 
 def _enough(pairs: DataFrame, percent: int, *kept: Column, keys: tuple[str, ...] = ("a", "b")) -> DataFrame:
@@ -161,7 +152,7 @@ def near_copy_groups(docs: DataFrame, size: int = SIZE, percent: int = PERCENT,
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int32(),
-                 pa.list_(pa.struct([("token", pa.int64()), ("place", pa.int32())])), pa.binary()]
+                 pa.list_(pa.struct([("token", pa.int64()), ("place", pa.int32())])), pa.list_(pa.int64())]
         names = ["doc_id", "n", "set_id", "matches", "alone", "prefix", "shingles"]
         for batch in batches:
             for part in slices(batch):
@@ -181,7 +172,7 @@ def near_copy_groups(docs: DataFrame, size: int = SIZE, percent: int = PERCENT,
                     matches.append(m)
                     alone.append(1000 * int((level == 1).sum()) // len(own))
                     tokens_.append(own[order[place]]), places.append(place), lengths.append(len(place))
-                    kept.append(own[level > 1].tobytes() if len(place) else None)  # others have no equal anywhere
+                    kept.append(own[level > 1].view(np.int64) if len(place) else None)  # others have no equal anywhere
                 flat = pa.StructArray.from_arrays([pa.array(np.concatenate([np.zeros(0, np.uint64), *tokens_]).view(np.int64)),
                                                    pa.array(np.concatenate([np.zeros(0, np.int64), *places]).astype(np.int32))], ["token", "place"])
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), flat)
