@@ -3,18 +3,21 @@ returns, changes between two points in time and products bought together."""
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+import logging
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.jobs import tables
 from strata.jobs.expected import over_silver
 from strata.jobs.incremental import silver_sql_landed, table_as_of
-from strata.plans import analysis, lake
+from strata.plans import analysis, forecast, lake
 from strata.session import new_run_dir
 from strata.sources.sinks import overwrite_table
 from strata.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 SINCE, UNTIL = datetime(2026, 4, 1, tzinfo=timezone.utc), datetime(2026, 7, 1, tzinfo=timezone.utc)
 
 
@@ -117,6 +120,21 @@ def returns_to_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.returns_to_purchases(tables.silver_sales(spark, tables_dir))
 
 
+def demand_forecast(spark: SparkSession, tables_dir: str, start: date = date(2026, 6, 29), lake_root: str | None = None) -> DataFrame:
+    """Write and return the units forecast of every product for the four weeks from ``start``, beside what was sold.
+
+    The forecast's error, and those of the two simple guesses that it must beat, are written beside it and logged.
+    """
+    layout = lake.Lake(lake_root or new_run_dir(spark, "demand_forecast"))
+    path = layout.path("gold", "demand_forecast")
+    overwrite_table(forecast.weekly_forecast(tables.valid_sales(spark, tables_dir), start), path)
+    stored = spark.read.parquet(path)
+    errors = forecast.forecast_errors(stored)
+    overwrite_table(errors, layout.path("gold", "demand_forecast_errors"))
+    log.info("mean squared errors: %s", errors.first())
+    return stored.drop("last_week")
+
+
 def product_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products bought together, from the carts at checkout."""
     return analysis.product_affinity(read_table(spark, tables_dir, "cart_events"))

@@ -49,3 +49,23 @@ def test_periods_merge_into_disjoint_ones(spark):
 
     for key in ("a", None):
         assert sorted(hours(merged, key)) == sorted(set(hours(periods, key)))
+
+
+def test_forecast_beats_simple_guesses_and_never_looks_ahead(spark):
+    from datetime import date
+
+    from strata.plans.forecast import forecast_errors, weekly_forecast
+    rng, start = random.Random(3), date(2026, 6, 29)
+    sales = [(p, start - timedelta(days=d), rng.choice([0, 1, 2, 3 + p])) for p in range(30) for d in range(-27, 150) if rng.random() < .5]
+    sales += [(100, start - timedelta(days=1), 7), (101, start + timedelta(days=1), 5), (None, start, 5), (102, start - timedelta(days=200), 4)]
+    frame = spark.createDataFrame(sales, "product_id long, sale_date date, quantity int")
+    found = weekly_forecast(frame, start)
+    rows = {(r.product_id, (r.week_start - start).days // 7): r for r in found.collect()}
+    assert set(rows) == {(p, w) for p in (*range(30), 100, 102) for w in range(4)}
+    assert rows[100, 2].forecast_units == 7 and rows[100, 2].actual_units == 0 and rows[102, 0].last_week == 0
+    for (p, w), r in rows.items():
+        assert r.forecast_units >= 0 and r.actual_units == sum(n for q, day, n in sales if q == p and 0 <= (day - start).days - 7 * w < 7)
+    errors = forecast_errors(found).first()
+    assert errors.forecast < 0.8 * errors.last_week_repeated and errors.forecast < errors.nothing
+    earlier = weekly_forecast(frame.where(frame.sale_date < start), start)
+    assert {(r.product_id, r.forecast_units) for r in earlier.collect()} == {(p, r.forecast_units) for (p, _), r in rows.items()}
