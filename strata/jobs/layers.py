@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from strata.jobs import tables
 from strata.jobs.expected import over_silver
-from strata.plans import bronze, gold, lake
+from strata.plans import bronze, gold, lake, lineage
 from strata.session import new_run_dir, use_utc
 from strata.sources.sinks import overwrite_table
 
@@ -173,3 +173,29 @@ def lake_end_to_end(spark: SparkSession, landing_root: str, lake_root: str | Non
         result, metrics = lake.run_lake(spark, landing_root, layout, now)
         log.info("stage rows: %s", metrics)
     return result
+
+
+def gold_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trace every landed sale row to the gold figure it feeds or to the row that replaced it; store and return that."""
+    path = lake.Lake(new_run_dir(spark, "gold_lineage")).path("gold", "lineage")
+    traced = lineage.sale_lineage(*(tables.landed(spark, tables_dir, t) for t in (tables.SALE_LANDING, tables.CUSTOMER_LANDING, tables.PRODUCT_LANDING)))
+    overwrite_table(traced, path)
+    return spark.read.schema(traced.schema).parquet(path)
+
+
+GOLD_LINEAGE_SQL = over_silver("""
+, ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY sale_id
+      ORDER BY landed_at DESC, source_file DESC, sold_at DESC NULLS LAST, customer_id DESC NULLS LAST, product_id DESC NULLS LAST,
+               quantity DESC NULLS LAST, unit_price DESC NULLS LAST, channel DESC NULLS LAST, line_no) AS place
+  FROM sale_landing),
+k AS (SELECT sale_id, source_file AS kept_file, line_no AS kept_line FROM ordered WHERE place = 1)
+SELECT o.source_file, o.line_no, o.sale_id, k.kept_file, k.kept_line,
+       CASE WHEN o.place > 1 THEN 'replaced' WHEN s.is_valid THEN 'gold' ELSE 'invalid' END AS fate,
+       CASE WHEN o.place = 1 AND s.is_valid THEN s.customer_region END AS customer_region,
+       CASE WHEN o.place = 1 AND s.is_valid THEN s.product_category END AS product_category,
+       CASE WHEN o.place = 1 AND s.is_valid THEN s.year END AS year,
+       CASE WHEN o.place = 1 AND s.is_valid THEN s.month END AS month,
+       CASE WHEN o.place = 1 AND s.is_valid THEN s.amount END AS amount
+FROM ordered o JOIN k ON o.sale_id IS NOT DISTINCT FROM k.sale_id JOIN silver_sales s ON o.sale_id IS NOT DISTINCT FROM s.sale_id
+""")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from strata.jobs import tables
 from strata.jobs.expected import over_silver
 from strata.plans import cart, pos_logs
+from strata.session import use_utc
 from strata.sources.tables import read_table
 
 
@@ -96,3 +97,25 @@ FROM parsed p LEFT JOIN c ON p.source_file = c.source_file AND p.line_no = c.own
 WHERE h.level = 'ERROR' AND h.event = 'sync_failed'
 GROUP BY ALL
 """
+
+
+def cashier_voids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Closed and voided sales per store and cashier, named by the last drawer opening at the terminal."""
+    use_utc(spark)
+    sales = pos_logs.sales_by_operator(read_table(spark, tables_dir, "pos_log_lines"))
+    closed, voided = (F.count_if(F.col("event") == event) for event in ("sale_closed", "sale_voided"))
+    return (sales.groupBy("store", "operator").agg(closed.alias("closed"), voided.alias("voided"))
+            .withColumn("void_share", F.col("voided") / (F.col("closed") + F.col("voided"))))
+
+
+CASHIER_VOIDS_SQL = f"""
+WITH {_PARSE.strip()},
+e AS (SELECT h.store, h.terminal, h.event, TRY_CAST(h.ts AS TIMESTAMP) AS logged_at, p.source_file, p.line_no,
+             CASE WHEN h.event = 'drawer_open' THEN nullif(regexp_extract(l.line, 'operator=(\\S+)', 1), '') END AS opened
+      FROM parsed p JOIN (SELECT DISTINCT source_file, line_no, line FROM pos_log_lines) l USING (source_file, line_no)),
+o AS (SELECT *, last_value(opened IGNORE NULLS) OVER (PARTITION BY store, terminal ORDER BY logged_at, source_file, line_no
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS operator FROM e)
+SELECT store, operator, count(*) FILTER (event = 'sale_closed') AS closed, count(*) FILTER (event = 'sale_voided') AS voided,
+       count(*) FILTER (event = 'sale_voided') / count(*) AS void_share
+FROM o WHERE event IN ('sale_closed', 'sale_voided') GROUP BY store, operator
+"""

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.jobs import tables
 from strata.jobs.expected import over_silver
 from strata.operators import privacy
+from strata.plans import erasure
+from strata.session import new_run_dir
+from strata.sources.sinks import overwrite_table
 from strata.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 CUSTOMER_COLUMNS = ["customer_id", "name", "region", "tax_id", "email", "phone", "city"]
 
 
@@ -105,3 +112,32 @@ POLICY_COLUMN_TAGS_SQL = over_silver("""
 SELECT sale_id, customer_id, product_id, sold_at, sale_date, channel, customer_region, product_category,
        product_brand, quantity, unit_price, amount, is_valid, year, month, ingested_at FROM silver_sales
 """)
+
+
+PERSONAL_COLUMNS = ["name", "tax_id", "email", "phone", "city"]
+
+
+def erase_customers(spark: SparkSession, tables_dir: str, requests: DataFrame) -> DataFrame:
+    """Erase the customers of ``requests`` (customer_id) from stored bronze customers, silver customers and silver sales.
+
+    Stores the three tables, rewrites them without the personal values and removes the
+    replaced files. Silver built again from the returned bronze customers has no erased
+    value either. Region and keys stay, so revenue by region does not change.
+    """
+    folders = erasure.OwnFolders(spark, new_run_dir(spark, "erase_customers"))
+    stored = {
+        "bronze_customers": (tables.landed(spark, tables_dir, tables.CUSTOMER_LANDING), PERSONAL_COLUMNS, []),
+        "silver_customers": (tables.silver_customers(spark, tables_dir), PERSONAL_COLUMNS, []),
+        "silver_sales": (tables.silver_sales(spark, tables_dir), ["customer_name"], ["year", "month"]),
+    }
+    current = {}
+    for name, (rows, columns, parts) in stored.items():
+        before, after = folders.new(f"{name}/before"), folders.new(f"{name}/erased")
+        overwrite_table(rows, before, parts)
+        table = spark.read.schema(rows.schema).parquet(before)
+        changed = erasure.rows_to_erase(table, requests, columns)
+        overwrite_table(erasure.erase(table, requests, columns), after, parts)
+        current[name] = spark.read.schema(rows.schema).parquet(after)
+        folders.remove(before)
+        log.info("%s: personal data erased on %d rows", name, changed)
+    return current["bronze_customers"]

@@ -114,8 +114,8 @@ def derived_fields() -> tuple[Column, Column, Column]:
 def enrich(typed: DataFrame, customers: DataFrame, products: DataFrame,
            customer_bound: DataFrame | None = None, product_bound: DataFrame | None = None,
            unknown_region: str = UNKNOWN_REGION, uncategorized: str = UNCATEGORIZED,
-           max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Left-join current customer and product rows and derive the silver columns."""
+           max_broadcast_rows: int = MAX_BROADCAST_ROWS, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Left-join current customer and product rows and derive the silver columns; ``extra`` columns stay."""
     cust = customers.select("customer_id", F.col("name").alias("customer_name"),
                             F.col("region").alias("customer_region"))
     prod = products.select("product_id", F.col("category").alias("product_category"),
@@ -132,7 +132,7 @@ def enrich(typed: DataFrame, customers: DataFrame, products: DataFrame,
         "product_brand", "quantity", "unit_price", amount.alias("amount"),
         valid.alias("is_valid"),
         F.year(sale_date).alias("year"), F.month(sale_date).alias("month"),
-        "ingested_at",
+        "ingested_at", *extra,
     )
 
 
