@@ -91,12 +91,14 @@ def _enough(pairs: DataFrame, percent: int, *kept: Column, keys: tuple[str, ...]
 
     With sets of x and y tokens an overlap of o = ceil(p (x + y) / (100 + p)) is needed.
     Of the first x - o + m tokens of one and y - o + m of the other, m must then be shared.
+    Both sides order tokens alike, so a shared token's places bound what can be shared before
+    it, where tokens that no other text holds (``alone``, all in front) do not count, and after it.
     """
     overlap = F.ceil(percent * (F.col("x.n") + F.col("y.n")) / F.lit(100 + percent) - F.lit(1e-9))
     m = F.least("x.matches", "y.matches")
     return (pairs.withColumn("o", overlap).withColumn("m", m)
             .where("x.place < x.n - o + m AND y.place < y.n - o + m")
-            .where(F.col("o") <= F.least("x.n", "y.n"))
+            .where("o <= least(x.place - x.alone, y.place - y.alone) + least(x.n - x.place, y.n - y.place)")
             .withColumns({"a": F.col("x.set_id"), "b": F.col("y.set_id")})
             .groupBy(*keys).agg(F.count("*").alias("shared"), F.first("m").alias("m"), *kept)
             .where("shared >= m").drop("shared", "m"))
@@ -105,11 +107,11 @@ def _enough(pairs: DataFrame, percent: int, *kept: Column, keys: tuple[str, ...]
 def _pivot_pairs(postings: DataFrame, percent: int) -> DataFrame:
     """Each document beside a few pivots: in every turn, of its tokens' pivots the most central.
 
-    A copy with few tokens of its own (``alone``, in thousandths) is near all other copies.
-    The first turn takes the very one with the fewest, later turns draw among such.
+    A copy with a small share of tokens of its own (``alone``) is near all other copies.
+    The first turn takes the very one with the least, later turns draw among such.
     """
     def order(turn: int) -> Column:
-        return F.struct(F.floor(F.col("x.alone") / (20 if turn else 1)).alias("rank"), F.xxhash64("x.set_id", F.lit(turn)).alias("draw"))
+        return F.struct(F.floor((50 if turn else 1000) * F.col("x.alone") / F.col("x.n")).alias("rank"), F.xxhash64("x.set_id", F.lit(turn)).alias("draw"))
 
     first = [F.min(F.struct(order(turn).alias("order"), F.col("x").alias("y"))).alias(f"turn_{turn}") for turn in range(PIVOT_ROUNDS)]
     pivots = (postings.groupBy("token").agg(F.count("*").alias("holders"), *first).where("holders > 1")
@@ -170,7 +172,7 @@ def near_copy_groups(docs: DataFrame, size: int = SIZE, percent: int = PERCENT,
                     raw = own.tobytes()
                     keys.append(hashlib.blake2b(raw, digest_size=16).digest())
                     matches.append(m)
-                    alone.append(1000 * int((level == 1).sum()) // len(own))
+                    alone.append(int((level == 1).sum()))
                     tokens_.append(own[order[place]]), places.append(place), lengths.append(len(place))
                     kept.append(own[level > 1].view(np.int64) if len(place) else None)  # others have no equal anywhere
                 flat = pa.StructArray.from_arrays([pa.array(np.concatenate([np.zeros(0, np.uint64), *tokens_]).view(np.int64)),
