@@ -55,12 +55,17 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return kept.where(F.size("embedding") == F.lit(size))
 
 
+def _products(vectors: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Inner product of each row with ``other``; equal rows give equal bits in every block, unlike a matrix product."""
+    return (vectors * other).sum(axis=1)
+
+
 class ProjectionIndex:
     """Sorted projections of one block of vectors."""
 
     def __init__(self, vectors: np.ndarray):
         self.vectors = vectors
-        self.lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
+        self.lengths = np.sqrt(_products(vectors, vectors))
         self.lines = np.random.default_rng(17).standard_normal((vectors.shape[1], LINES))
         places = (vectors / self.lengths[:, None]) @ self.lines
         self.order = np.argsort(places, axis=0, kind="stable").astype(np.int32).T.copy()
@@ -68,7 +73,7 @@ class ProjectionIndex:
 
     def search(self, query: np.ndarray, ids: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Positions and cosines of the k nearest found, ties to smaller ids."""
-        length = np.sqrt(query @ query)
+        length = np.sqrt(_products(query[None], query))[0]
         centre = (query / length) @ self.lines
         allowed = int((ids != own).sum())
         seen = np.zeros(len(ids), dtype=bool)
@@ -86,7 +91,7 @@ class ProjectionIndex:
             new = np.flatnonzero(near & (ids != own))
             if len(new):
                 found = np.concatenate([found, new])
-                scores = np.concatenate([scores, (self.vectors[new] @ query) / (self.lengths[new] * length)])
+                scores = np.concatenate([scores, _products(self.vectors[new], query) / (self.lengths[new] * length)])
                 best = np.lexsort((ids[found], -scores))[:k]
                 found, scores = found[best], scores[best]
             covered = 1 - radius ** 2 / 2  # cosine at that distance

@@ -10,7 +10,7 @@ import numpy as np
 
 from strata.llm.fingerprint import fingerprint, likeness, telling_terms
 from strata.llm.language_model import fit_word_model, score_texts
-from strata.llm.nearest import nearest_vectors
+from strata.llm.nearest import ProjectionIndex, nearest_vectors
 from strata.llm.warc import read_records, write_archives
 from strata.llm.words import mix
 from strata.session import new_run_dir
@@ -42,6 +42,17 @@ def test_search_finds_nine_in_ten_neighbours_and_skips_unusable_vectors(spark):
     assert nearest_vectors(frame.limit(0), frame.limit(0)).count() == 0
 
 
+def test_equal_vectors_score_alike_in_every_block():
+    rng = np.random.default_rng(5)
+    same, query = rng.standard_normal(67), rng.standard_normal(67)
+    scores = set()
+    for rows in range(1, 40):
+        vectors = np.vstack([rng.standard_normal((rows, 67)), same])
+        found, values = ProjectionIndex(vectors).search(query, np.arange(rows + 1), -1, rows + 1)
+        scores.add(values[found == rows][0])
+    assert len(scores) == 1
+
+
 def test_pages_come_back_from_archives(spark):
     pages = [(1, "http://a/1", "<p>é</p>"), (2, "http://a/2", "<p>é</p>"), (5, None, None), (4, "u v\r\nw", ""), (6, "x", "\r\n\r\n" * 3), (7, "x", "long " * 200_000), (7, "x", "long " * 200_000), (None, "x", "alone")]
     folder = new_run_dir(spark, "warc-test")
