@@ -61,7 +61,7 @@ def range_join(points: DataFrame, ranges: DataFrame, point: str, start: str, end
     residual filter keeps exact matches. A range is copied once per bucket it
     spans, so the bucket width should be near the typical range length.
     ``extra`` is an additional join condition between the two sides. The bucketed
-    ranges are broadcast when a count of the range table proves it small.
+    ranges are broadcast when a count of them, copies included, proves them small.
     """
     width = F.lit(bucket_seconds)
     pts = points.withColumn("__bucket", F.floor(F.unix_seconds(F.col(point)) / width))
@@ -69,7 +69,7 @@ def range_join(points: DataFrame, ranges: DataFrame, point: str, start: str, end
     # The end is exclusive: a range ending exactly on a bucket edge does not reach that bucket.
     last = F.floor((F.unix_micros(F.col(end)) - F.lit(1)) / F.lit(1_000_000) / width)
     rng = ranges.withColumn("__bucket", F.explode(F.sequence(first, last)))
-    if ranges.count() <= broadcast_ranges_rows:
+    if rng.count() <= broadcast_ranges_rows:
         rng = F.broadcast(rng)
     cond = (pts["__bucket"] == rng["__bucket"]) & (pts[point] >= rng[start]) & (pts[point] < rng[end])
     if extra is not None:
