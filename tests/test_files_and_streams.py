@@ -67,6 +67,19 @@ def test_csv_scan_schema_types_fields(spark, landing):
     assert rows[4]["sold_at"] is None and rows[1]["sold_at"] == datetime(2026, 6, 1, 10, 0, 0)
 
 
+@pytest.mark.parametrize("line, fits", [("1,2,3,4,5.5,2026-01-01 10:00:00,web", True), ("1,2,3,4,5.5,2026-01-01 10:00:00", False),
+                                        ("1,2,3,4,5.5,2026-01-01 10:00:00,web,more", False), ("1,,,,,,", True)])
+def test_a_strict_load_refuses_missing_and_extra_fields(spark, tmp_path, line, fits):
+    folder = tmp_path / "landing/sales/dt=2026-01-02"
+    folder.mkdir(parents=True)
+    (folder / "made_up.csv").write_text("sale_id,customer_id,product_id,quantity,unit_price,sold_at,channel\n" + line + "\n")
+    if fits:
+        assert [r.sale_id for r in io.csv_scan_strict(spark, str(tmp_path)).collect()] == [1]
+    else:
+        with pytest.raises(io.MalformedInputError, match="made_up.csv"):
+            io.csv_scan_strict(spark, str(tmp_path))
+
+
 def test_csv_scan_strict_fails_on_a_malformed_file(spark, landing):
     with pytest.raises(io.MalformedInputError, match="landing/sales/dt="):
         io.csv_scan_strict(spark, landing)
