@@ -12,38 +12,21 @@ components take no part. A vector is no neighbour of its own id.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.llm.storage import stored
 from strata.session import table_path
 
 LINES = 40
 #: A vector at the covered distance collides on a line with probability 0.84 and needs 65 % of them.
 WIDTH, THRESHOLD = 1.4, 0.65
-FIRST_RADIUS, GROWTH = 0.1, 1.35
-BLOCK_ROWS, QUERY_ROWS = 8192, 1024
-
-
-def _packed(vectors: DataFrame, blocks: int, name: str) -> DataFrame:
-    """Rows dealt to blocks by id: one row per block with its ids and vectors as binaries."""
-
-    def pack(table: pa.Table) -> pa.Table:
-        block = table.column("block")[0]
-        ids = table.column("vec_id").to_numpy()
-        flat = table.column("embedding").combine_chunks()
-        flat = pa.concat_arrays(flat.chunks) if isinstance(flat, pa.ChunkedArray) else flat
-        return pa.table({name: [block.as_py()], f"{name}_ids": pa.array([ids.tobytes()], pa.binary()),
-                         f"{name}_vectors": pa.array([flat.flatten().to_numpy().tobytes()], pa.binary())},
-                        schema=pa.schema([(name, pa.int32()), (f"{name}_ids", pa.binary()), (f"{name}_vectors", pa.binary())]))
-
-    block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
-    return (vectors.select("vec_id", "embedding", block.alias("block")).groupBy("block")
-            .applyInArrow(pack, f"{name} int, {name}_ids binary, {name}_vectors binary"))
+#: Distances that the windows cover in turn.
+RADII = 0.1 * 1.35 ** np.arange(10)
+BLOCK_ROWS, QUERY_ROWS = 8192, 16384
+#: Rough cosines this much below the k-th are still computed exactly.
+ROUGH = 1e-9
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -74,30 +57,50 @@ class ProjectionIndex:
     def search(self, query: np.ndarray, ids: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Positions and cosines of the k nearest found, ties to smaller ids."""
         length = np.sqrt(_products(query[None], query))[0]
-        centre = (query / length) @ self.lines
+        reach = WIDTH * RADII
+        places = [(np.searchsorted(line, c - reach), np.searchsorted(line, c + reach, side="right"))
+                  for line, c in zip(self.sorted, (query / length) @ self.lines)]
         allowed = int((ids != own).sum())
-        seen = np.zeros(len(ids), dtype=bool)
+        seen, collisions = np.zeros(len(ids), dtype=bool), np.zeros(len(ids), dtype=np.int64)
         found, scores = np.zeros(0, dtype=np.int64), np.zeros(0)
-        radius = FIRST_RADIUS
-        while True:
-            if radius < 2:
-                half = WIDTH * radius
-                hits = np.concatenate([order[np.searchsorted(line, c - half):np.searchsorted(line, c + half, side="right")]
-                                       for order, line, c in zip(self.order, self.sorted, centre)])
-                near = (np.bincount(hits, minlength=len(ids)) >= THRESHOLD * LINES) & ~seen
+        for turn, radius in enumerate([*RADII, 2.0]):
+            if turn < len(RADII):
+                # Only what the windows newly cover is counted.
+                hits = [order[low[turn]:high[turn]] for order, (low, high) in zip(self.order, places)] if not turn else [
+                    part for order, (low, high) in zip(self.order, places) for part in (order[low[turn]:low[turn - 1]], order[high[turn - 1]:high[turn]])]
+                collisions += np.bincount(np.concatenate(hits), minlength=len(ids))
+                near = (collisions >= THRESHOLD * LINES) & ~seen
             else:
                 near = ~seen  # the windows cover every distance between unit vectors
             seen |= near
             new = np.flatnonzero(near & (ids != own))
+            if len(new) > k:
+                rough = (self.vectors[new] @ query) / (self.lengths[new] * length)
+                least = np.partition(rough, len(new) - k)[len(new) - k]
+                new = new[~(rough < max(least, scores[-1] if len(found) == k else -np.inf) - ROUGH)]
             if len(new):
                 found = np.concatenate([found, new])
                 scores = np.concatenate([scores, _products(self.vectors[new], query) / (self.lengths[new] * length)])
                 best = np.lexsort((ids[found], -scores))[:k]
                 found, scores = found[best], scores[best]
             covered = 1 - radius ** 2 / 2  # cosine at that distance
-            if radius >= 2 or len(found) >= min(k, allowed) and (not len(found) or scores[-1] >= covered):
-                return found, scores
-            radius *= GROWTH
+            if len(found) >= min(k, allowed) and (not len(found) or scores[-1] >= covered):
+                break
+        return found, scores
+
+
+def _searched(base: pa.Table, asked: pa.Table, k: int) -> pa.Table:
+    """The ``k`` nearest rows of one block for each query of one group."""
+    found = []
+    if len(base) and len(asked):
+        vectors, queries = (t["embedding"].combine_chunks().flatten().to_numpy().reshape(len(t), -1) for t in (base, asked))
+        if vectors.shape[1] == queries.shape[1]:
+            ids, index = base["vec_id"].to_numpy(), ProjectionIndex(vectors)
+            for own, query in zip(asked["vec_id"].to_numpy(), queries):
+                at, scores = index.search(query, ids, own, k)
+                found.append((np.full(len(at), own), ids[at], scores))
+    columns = [np.concatenate(c) for c in zip(*found)] or [np.zeros(0)] * 3
+    return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))], ["query_id", "vec_id", "score"])
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -108,26 +111,17 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataF
     """
     vectors, queries = (usable_vectors(v) for v in (vectors, queries))
     blocks, groups = (max(1, -(-df.count() // size)) for df, size in ((vectors, BLOCK_ROWS), (queries, QUERY_ROWS)))
-    base = stored(_packed(vectors, blocks, "base"), "vector-blocks")
-    asked = _packed(queries, groups, "asked").withColumn("base", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, index = None, None
-        for batch in batches:
-            for row in range(batch.num_rows):
-                block, ids, data, query_ids, query_data = (batch.column(c)[row].as_py() for c in ("base", "base_ids", "base_vectors", "asked_ids", "asked_vectors"))
-                ids, query_ids = (np.frombuffer(x, dtype=np.int64) for x in (ids, query_ids))
-                if block != held:
-                    held, index = block, ProjectionIndex(np.frombuffer(data).reshape(len(ids), -1))
-                asked_vectors = np.frombuffer(query_data).reshape(len(query_ids), -1)
-                if asked_vectors.shape[1] != index.vectors.shape[1]:
-                    continue
-                results = [(q, *index.search(v, ids, q, k)) for q, v in zip(query_ids.tolist(), asked_vectors)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(query_ids, [len(f) for _, f, _ in results])), pa.array(np.concatenate([ids[f] for _, f, _ in results])),
-                     pa.array(np.concatenate([s for *_, s in results]))], ["query_id", "vec_id", "score"])
-
-    found = base.join(asked, "base").select("base", "base_ids", "base_vectors", "asked_ids", "asked_vectors").mapInArrow(search, "query_id long, vec_id long, score double")
+
+    def cells(rows: DataFrame, own: str, own_parts: int, other: str, other_parts: int) -> DataFrame:
+        """Rows dealt to their own parts by id, once for every part of the other side."""
+        dealt = rows.select("vec_id", "embedding", F.pmod(F.xxhash64("vec_id"), F.lit(own_parts)).cast("int").alias(own),
+                            F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1))).alias(other))
+        # A stated number of partitions is not merged at run time: the work of a cell does not show in its size.
+        return dealt.repartition(2 * blocks * groups, "block", "group")
+
+    found = (cells(vectors, "block", blocks, "group", groups).groupBy("block", "group")
+             .cogroup(cells(queries, "group", groups, "block", blocks).groupBy("block", "group"))
+             .applyInArrow(lambda base, asked: _searched(base, asked, k), "query_id long, vec_id long, score double"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 

@@ -8,6 +8,7 @@ import math
 
 import numpy as np
 
+from strata.llm import nearest
 from strata.llm.fingerprint import fingerprint, likeness, telling_terms
 from strata.llm.language_model import fit_word_model, score_texts
 from strata.llm.nearest import ProjectionIndex, nearest_vectors
@@ -53,6 +54,18 @@ def test_equal_vectors_score_alike_in_every_block():
     assert len(scores) == 1
 
 
+def test_a_block_of_vectors_is_sent_as_rows_and_not_whole_beside_every_group_of_queries(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    frame = spark.createDataFrame([*enumerate(rng.standard_normal((600, 8)).tolist())], "vec_id long, embedding array<double>")
+    wanted = sorted(nearest_vectors(frame, frame.where("vec_id % 10 = 0")).collect())
+    monkeypatch.setattr(nearest, "BLOCK_ROWS", 200)
+    monkeypatch.setattr(nearest, "QUERY_ROWS", 25)
+    found = nearest_vectors(frame, frame.where("vec_id % 10 = 0"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan and "Join" not in plan
+    assert sorted(found.collect()) == wanted and len(wanted) == 300
+
+
 def test_pages_come_back_from_archives(spark):
     pages = [(1, "http://a/1", "<p>é</p>"), (2, "http://a/2", "<p>é</p>"), (5, None, None), (4, "u v\r\nw", ""), (6, "x", "\r\n\r\n" * 3), (7, "x", "long " * 200_000), (7, "x", "long " * 200_000), (None, "x", "alone")]
     folder = new_run_dir(spark, "warc-test")
