@@ -286,10 +286,13 @@ AGG_GLOBAL_MAX_SQL = "SELECT CAST(max(landed_at) AS TIMESTAMP) AS max_landed_at,
 
 
 def agg_approx_distinct(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated and exact number of distinct customers in the landed sales."""
+    """Estimated and exact number of distinct customers in the landed sales.
+
+    Counted apart: beside an exact count Spark would keep a whole sketch for every customer.
+    """
     s = read_table(spark, tables_dir, tables.SALE_LANDING)
-    return s.agg(F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("approx_customers"),
-                 F.count_distinct("customer_id").cast("bigint").alias("exact_customers"))
+    estimate = s.agg(F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("approx_customers"))
+    return estimate.crossJoin(s.agg(F.count_distinct("customer_id").cast("bigint").alias("exact_customers")))
 
 
 def distinct_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

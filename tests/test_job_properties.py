@@ -20,6 +20,12 @@ def test_approx_distinct_is_within_five_percent(spark, sf01):
     assert abs(r["approx_customers"] - r["exact_customers"]) <= 0.05 * r["exact_customers"]
 
 
+def test_approx_distinct_keeps_one_sketch_and_not_one_per_customer(spark, sf01):
+    plan = transforms.agg_approx_distinct(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    sketches = [line for line in plan.splitlines() if "approx_count_distinct" in line]
+    assert sketches and all("keys=[]" in line for line in sketches)
+
+
 def test_dedup_by_key_keeps_one_real_row_per_key(spark, sf01):
     out = transforms.dedup_by_key(spark, sf01)
     landed = read_table(spark, sf01, "sale_landing")
