@@ -12,7 +12,7 @@ from strata.jobs import tables
 from strata.jobs.expected import over_silver
 from strata.plans import bronze, gold, lake, lineage
 from strata.session import new_run_dir, use_utc
-from strata.sources.sinks import overwrite_table
+from strata.sources.sinks import overwrite_table, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -179,7 +179,7 @@ def gold_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trace every landed sale row to the gold figure it feeds or to the row that replaced it; store and return that."""
     path = lake.Lake(new_run_dir(spark, "gold_lineage")).path("gold", "lineage")
     traced = lineage.sale_lineage(*(tables.landed(spark, tables_dir, t) for t in (tables.SALE_LANDING, tables.CUSTOMER_LANDING, tables.PRODUCT_LANDING)))
-    overwrite_table(traced, path)
+    write_parquet(traced, path, mode="overwrite", rebalance=False)  # the join's partitions are of even size already
     return spark.read.schema(traced.schema).parquet(path)
 
 

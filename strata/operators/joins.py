@@ -79,13 +79,14 @@ def range_join(points: DataFrame, ranges: DataFrame, point: str, start: str, end
 
 def skew_join(left: DataFrame, right: DataFrame, key: str, salts: int = 32,
               hot_share: float = 0.01, how: str = "inner", broadcast_rows: int = MAX_BROADCAST_ROWS,
-              right_bound: DataFrame | None = None) -> DataFrame:
+              right_bound: DataFrame | None = None, left_keys: DataFrame | None = None) -> DataFrame:
     """Equi-join that splits only the hot keys of ``left`` over ``salts`` tasks.
 
     When a count of ``right`` (or of ``right_bound``, a frame at least as large)
     proves it small, it is broadcast instead: a broadcast join has no skew at all.
 
-    Hot keys are those holding at least ``hot_share`` of the left rows; there are
+    Hot keys are those holding at least ``hot_share`` of the left rows (or of
+    ``left_keys``, a frame with the same keys that is cheaper to count); there are
     at most ``1 / hot_share`` of them, so the list is broadcast with a proven size
     bound. Left rows of a hot key get a salt from a hash of their own values
     (repeatable when a task is retried); right rows of a hot key are copied once
@@ -96,8 +97,9 @@ def skew_join(left: DataFrame, right: DataFrame, key: str, salts: int = 32,
         raise ValueError("skew_join supports inner and left joins")
     if broadcast_rows > 0 and (right_bound if right_bound is not None else right).count() <= broadcast_rows:
         return left.join(F.broadcast(right), key, how)
-    counts = left.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    threshold = left.select((F.count(F.lit(1)) * F.lit(hot_share)).alias("__t"))
+    counted = left if left_keys is None else left_keys
+    counts = counted.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    threshold = counted.select((F.count(F.lit(1)) * F.lit(hot_share)).alias("__t"))
     hot = counts.where(F.col("__n") >= threshold.scalar()).select(key, F.lit(True).alias("__hot"))
     hot = F.broadcast(hot)
     salt_l = F.when(F.col("__hot"), F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salts)))

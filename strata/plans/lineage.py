@@ -26,7 +26,7 @@ def sale_lineage(sales: DataFrame, customer_landing: DataFrame, product_landing:
     key = F.coalesce(F.col("sale_id").cast("string"), F.lit("none")).alias("sale_key")
     feeds = ["customer_region", "product_category", "year", "month", "amount"]
     copies = rows.groupBy("sale_id", "row").agg(F.count("*").alias("copies")).select(key, "sale_id", "row", "copies")
-    traced = (skew_join(copies, silver.select(key, "kept", "is_valid", *feeds), "sale_key", broadcast_rows=0)
+    traced = (skew_join(copies, silver.select(key, "kept", "is_valid", *feeds), "sale_key", broadcast_rows=0, left_keys=rows.select(key))
               .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
               .withColumn("is_kept", F.col("row").eqNullSafe(F.col("kept")) & (F.col("copy") == 1)))
     fate = F.when(~F.col("is_kept"), "replaced").when(F.col("is_valid"), "gold").otherwise("invalid")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from strata.jobs import cart, quality, tables, transforms
 from strata.operators.quality import QualityGateError
-from strata.plans import lake
+from strata.plans import lake, lineage
 from strata.sources.tables import read_table
 
 
@@ -26,6 +26,12 @@ def test_approx_distinct_keeps_one_sketch_and_not_one_per_customer(spark, sf01):
     assert sketches and all("keys=[]" in line for line in sketches)
 
 
+def test_lineage_groups_copies_of_landed_rows_once(spark, sf001):
+    landed = [tables.landed(spark, sf001, t) for t in (tables.SALE_LANDING, tables.CUSTOMER_LANDING, tables.PRODUCT_LANDING)]
+    plan = lineage.sale_lineage(*landed)._jdf.queryExecution().optimizedPlan().toString()
+    assert len([line for line in plan.splitlines() if "Aggregate [" in line and ", row#" in line.split("]")[0]]) == 1
+
+
 def test_dedup_by_key_keeps_one_real_row_per_key(spark, sf01):
     out = transforms.dedup_by_key(spark, sf01)
     landed = read_table(spark, sf01, "sale_landing")
