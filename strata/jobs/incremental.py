@@ -164,7 +164,10 @@ def refresh_changed_months(spark: SparkSession, bronze: DataFrame, new_rows: Dat
     changed = new_rows.select(as_long(new_rows, "sale_id").alias("sale_id")).distinct()
     stored = spark.table(silver_name).select(*silver.SILVER_COLUMNS)
     affected_bronze = bronze.join(changed, bronze["sale_id"].eqNullSafe(changed["sale_id"]), "left_semi")
-    fresh = silver.silver_sales(affected_bronze, customers, products)
+    # Written once: both the touched months and the refreshed rows read it.
+    fresh_path = new_run_dir(spark, "refreshed_sales")
+    write_parquet(silver.silver_sales(affected_bronze, customers, products), fresh_path, mode="errorifexists", rebalance=False)
+    fresh = lake.read_silver(spark, fresh_path)
     keys = ["year", "month"]
     touched = incremental.touched_partitions(stored, fresh, changed, "sale_id", keys)
     touched = incremental.materialise(touched)

@@ -26,6 +26,14 @@ def test_approx_distinct_keeps_one_sketch_and_not_one_per_customer(spark, sf01):
     assert sketches and all("keys=[]" in line for line in sketches)
 
 
+def test_a_refresh_builds_the_changed_sales_once(spark, sf001, monkeypatch):
+    from strata.jobs import incremental
+    seen, touched = [], incremental.incremental.touched_partitions
+    monkeypatch.setattr(incremental.incremental, "touched_partitions", lambda stored, fresh, *rest: seen.append(fresh) or touched(stored, fresh, *rest))
+    incremental.silver_refresh_changed_months(spark, sf001)
+    assert len(seen) == 1 and "Aggregate" not in seen[0]._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_lineage_groups_copies_of_landed_rows_once(spark, sf001):
     landed = [tables.landed(spark, sf001, t) for t in (tables.SALE_LANDING, tables.CUSTOMER_LANDING, tables.PRODUCT_LANDING)]
     plan = lineage.sale_lineage(*landed)._jdf.queryExecution().optimizedPlan().toString()
