@@ -12,8 +12,9 @@ documents link when the Jaccard similarity of their sets reaches ``percent`` / 1
 * Candidates are compared through pivots. Each token has one, a central holder; every
   document is compared with the most central pivot of its tokens, and what links is joined
   into a component. Then only holders that are not in the
-  token's main component are compared with the rest, so a group of copies costs about
-  its size and not its square, and no link between different groups is lost.
+  token's main component are compared with the rest, over the tokens early enough to be the
+  first that similar sets share, so a group of copies costs about its size and not its
+  square, and no link between different groups is lost.
 * Pairs are verified on the full sets.
 
 Null and empty texts, and texts without words, have an empty set and link with nothing.
@@ -86,6 +87,11 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * F.col("both") >= percent * (F.col("size") - F.col("both"))).select("a", "b"))
 
 
+def _overlap(percent: int) -> Column:
+    """Tokens that the sets of x and y must share to be similar enough."""
+    return F.ceil(percent * (F.col("x.n") + F.col("y.n")) / F.lit(100 + percent) - F.lit(1e-9))
+
+
 def _enough(pairs: DataFrame, percent: int, *kept: Column, keys: tuple[str, ...] = ("a", "b")) -> DataFrame:
     """Pairs that share as many prefix tokens as their lengths demand, from one row per shared token.
 
@@ -94,9 +100,8 @@ def _enough(pairs: DataFrame, percent: int, *kept: Column, keys: tuple[str, ...]
     Both sides order tokens alike, so a shared token's places bound what can be shared before
     it, where tokens that no other text holds (``alone``, all in front) do not count, and after it.
     """
-    overlap = F.ceil(percent * (F.col("x.n") + F.col("y.n")) / F.lit(100 + percent) - F.lit(1e-9))
     m = F.least("x.matches", "y.matches")
-    return (pairs.withColumn("o", overlap).withColumn("m", m)
+    return (pairs.withColumn("o", _overlap(percent)).withColumn("m", m)
             .where("x.place < x.n - o + m AND y.place < y.n - o + m")
             .where("o <= least(x.place - x.alone, y.place - y.alone) + least(x.n - x.place, y.n - y.place)")
             .withColumns({"a": F.col("x.set_id"), "b": F.col("y.set_id")})
@@ -125,7 +130,8 @@ def _pivot_pairs(postings: DataFrame, percent: int) -> DataFrame:
 
 def _cross_pairs(postings: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     """Holders of a token outside its main component beside all holders of other components."""
-    placed = (postings.withColumn("node", F.col("x.set_id")).join(roots, "node", "left")
+    early = postings.where(100 * (F.col("x.n") - F.col("x.place")) >= percent * F.col("x.n"))
+    placed = (early.withColumn("node", F.col("x.set_id")).join(roots, "node", "left")
               .select("token", "x", F.coalesce("root", "node").alias("root")))
     sizes = placed.groupBy("token", "root").count()
     mains = (sizes.groupBy("token").agg(F.max(F.struct("count", "root")).alias("main"), F.count("*").alias("roots"))
@@ -134,8 +140,10 @@ def _cross_pairs(postings: DataFrame, roots: DataFrame, percent: int) -> DataFra
     minor = mixed.where("root <> main").select("token", F.col("x").alias("y"), F.col("root").alias("y_root"))
     # Two minor holders meet twice, once from either side; the order keeps one of them.
     beside = mixed.join(minor, "token").where("root <> y_root AND (root = main OR x.set_id < y.set_id)")
-    # Main components differ between tokens; in set_id order all shared tokens of a pair are counted together.
-    return _enough(beside.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")), percent)
+    # The first token that similar sets share stands this early in both. What a group of copies has in
+    # common is frequent and stands later, so a document near the group's edge does not meet all of it.
+    return (beside.withColumn("o", _overlap(percent)).where("x.place <= x.n - o AND y.place <= y.n - o")
+            .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct())
 
 
 def near_copy_groups(docs: DataFrame, size: int = SIZE, percent: int = PERCENT, log2_cells: int | None = None) -> DataFrame:

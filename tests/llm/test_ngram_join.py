@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from strata.llm.ngram_join import near_copy_groups, one_of_each_group
+from strata.llm.ngram_join import _cross_pairs, near_copy_groups, one_of_each_group
 
 
 def shingles(text, size=5):
@@ -88,3 +88,30 @@ def test_unrelated_texts_with_one_id_both_stay(documents):
     rows = [(1, text), (2, text + " more"), (2, other), (3, third), (3, third + " and more"), (3, other + " more")]
     kept = one_of_each_group(documents(rows), log2_cells=16).collect()
     assert sorted((r.doc_id, r.text) for r in kept) == [(1, text), (2, other), (3, third + " and more")]
+
+
+def joined_rows(plan):
+    """Most rows that a join of an executed plan gave."""
+    name = plan.getClass().getSimpleName()
+    if name == "AdaptiveSparkPlanExec":
+        return joined_rows(plan.executedPlan())
+    if name.endswith("QueryStageExec"):
+        return joined_rows(plan.plan())
+    own = plan.metrics().apply("numOutputRows").value() if name.endswith("JoinExec") else 0
+    children = plan.children()
+    return max([own, *(joined_rows(children.apply(i)) for i in range(children.size()))])
+
+
+def test_documents_at_the_edge_of_a_group_do_not_meet_all_its_members(spark):
+    """Both sides hold the group's frequent tokens, the edge only behind the place where similar sets first share one."""
+    def postings(node, alone, first, tokens):
+        return [(t, (node, 146, 8, alone, first + i)) for i, t in enumerate(tokens)]
+
+    members = [f"m{i}".encode() for i in range(200)]
+    rows = [p for m in members for p in postings(m, 8, 10, range(20))]
+    rows += [p for i in range(30) for p in postings(f"e{i}".encode(), 13, 21, range(7))]
+    frame = spark.createDataFrame(rows, "token long, x struct<set_id:binary,n:long,matches:int,alone:int,place:int>")
+    roots = spark.createDataFrame([(m, members[0]) for m in members], "node binary, root binary")
+    pairs = _cross_pairs(frame, roots, 75)
+    assert pairs.collect() == []
+    assert joined_rows(pairs._jdf.queryExecution().executedPlan()) <= len(rows)
