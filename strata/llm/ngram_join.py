@@ -35,6 +35,7 @@ from strata.llm.components import connected_components
 from strata.llm.sketch import build_sketch, cells_for
 from strata.llm.storage import stored
 from strata.llm.words import mix, run_hashes, slices, split_words
+from strata.operators.joins import broadcast_if_small
 from strata.session import table_path
 
 SIZE = 5
@@ -80,7 +81,11 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs (a, b) of classes whose full sets are similar enough.
 
     Sets are compared row by row in the JVM: many documents may meet the same long one.
+    Most documents are in no pair; their sets are left out before the others are moved.
     """
+    pairs = stored(pairs, "shingle-pairs")
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    sets = sets.join(broadcast_if_small(paired, paired), "set_id", "left_semi").dropDuplicates(["set_id"])
     a, b = (sets.select(F.col("set_id").alias(k), F.col("n").alias(f"{k}_n"), F.col("shingles").alias(f"{k}_set")) for k in "ab")
     both = F.size(F.array_intersect("a_set", "b_set"))
     return (pairs.join(a, "a").join(b, "b").select("a", "b", (F.col("a_n") + F.col("b_n")).alias("size"), both.alias("both"))
@@ -118,6 +123,7 @@ def _pivot_pairs(postings: DataFrame, percent: int) -> DataFrame:
     def order(turn: int) -> Column:
         return F.struct(F.floor((50 if turn else 1000) * F.col("x.alone") / F.col("x.n")).alias("rank"), F.xxhash64("x.set_id", F.lit(turn)).alias("draw"))
 
+    postings = postings.repartition("token")  # dealt once, for the pivots and for the join
     first = [F.min(F.struct(order(turn).alias("order"), F.col("x").alias("y"))).alias(f"turn_{turn}") for turn in range(PIVOT_ROUNDS)]
     pivots = (postings.groupBy("token").agg(F.count("*").alias("holders"), *first).where("holders > 1")
               .select("token", F.array(*[f"turn_{turn}" for turn in range(PIVOT_ROUNDS)]).alias("pivots")))
@@ -193,7 +199,7 @@ def near_copy_groups(docs: DataFrame, size: int = SIZE, percent: int = PERCENT,
     rows = stored(texts.mapInArrow(prefixes, _PREFIXES), "shingle-prefixes")
     shared.destroy()
     candidates = rows.where("shingles IS NOT NULL")
-    sets = candidates.select("set_id", "n", "shingles").dropDuplicates(["set_id"])
+    sets = candidates.select("set_id", "n", "shingles")
     postings = stored(candidates.select("set_id", "n", "matches", "alone", "prefix").dropDuplicates(["set_id"])
                       .select(F.struct("set_id", "n", "matches", "alone").alias("x"), F.explode("prefix").alias("t"))
                       .select(F.col("t.token").alias("token"), F.struct("x.set_id", "x.n", "x.matches", "x.alone", "t.place").alias("x")), "shingle-postings")
