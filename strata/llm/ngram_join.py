@@ -48,7 +48,7 @@ MATCHES = np.array([1, 2, 3, 4, 6, 8])
 VERIFY_COST = 50
 PIVOT_ROUNDS = 3
 
-_PREFIXES = ("doc_id long, n long, set_id binary, matches int, alone int, prefix array<struct<token:long,place:int>>, shingles array<long>")
+_PREFIXES = ("doc_id long, n long, set_id binary, matches int, alone int, common int, prefix array<struct<token:long,place:int>>, shingles array<long>")
 
 
 def _token_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -117,11 +117,12 @@ def _enough(pairs: DataFrame, percent: int, *kept: Column, keys: tuple[str, ...]
 def _pivot_pairs(postings: DataFrame, percent: int) -> DataFrame:
     """Each document beside a few pivots: in every turn, of its tokens' pivots the most central.
 
-    A copy with a small share of tokens of its own (``alone``) is near all other copies.
-    The first turn takes the very one with the least, later turns draw among such.
+    A copy whose tokens are held by many texts (``common``) differs least from what the copies
+    share, so it is near all of them. Tokens that a few copies have in common do not count much.
+    The first turn takes the very one with the most, later turns draw among such.
     """
     def order(turn: int) -> Column:
-        return F.struct(F.floor((50 if turn else 1000) * F.col("x.alone") / F.col("x.n")).alias("rank"), F.xxhash64("x.set_id", F.lit(turn)).alias("draw"))
+        return F.struct((-F.floor((2 if turn else 1000) * F.col("x.common") / F.col("x.n"))).alias("rank"), F.xxhash64("x.set_id", F.lit(turn)).alias("draw"))
 
     postings = postings.repartition("token")  # dealt once, for the pivots and for the join
     first = [F.min(F.struct(order(turn).alias("order"), F.col("x").alias("y"))).alias(f"turn_{turn}") for turn in range(PIVOT_ROUNDS)]
@@ -167,18 +168,18 @@ def near_copy_groups(docs: DataFrame, size: int = SIZE, percent: int = PERCENT,
     shared = docs.sparkSession.sparkContext.broadcast(build_sketch(texts, tokens, log2_cells or cells_for(texts, MOST_LOG2_CELLS), steps=COUNT_STEPS))
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int32(),
+        kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int32(), pa.int32(),
                  pa.list_(pa.struct([("token", pa.int64()), ("place", pa.int32())])), pa.list_(pa.int64())]
-        names = ["doc_id", "n", "set_id", "matches", "alone", "prefix", "shingles"]
+        names = ["doc_id", "n", "set_id", "matches", "alone", "common", "prefix", "shingles"]
         for batch in batches:
             for part in slices(batch):
                 sets = _token_sets(part.column("text"), size)
                 levels = shared.value.levels(np.concatenate([np.zeros(0, dtype=np.uint64), *sets]))
                 ends = np.cumsum([len(s) for s in sets])
-                keys, matches, alone, tokens_, places, lengths, kept = [], [], [], [], [], [], []
+                keys, matches, alone, common, tokens_, places, lengths, kept = [], [], [], [], [], [], [], []
                 for own, end in zip(sets, ends):
                     if not len(own):
-                        keys.append(None), matches.append(0), alone.append(0), lengths.append(0), kept.append(None)
+                        keys.append(None), matches.append(0), alone.append(0), common.append(0), lengths.append(0), kept.append(None)
                         continue
                     level = levels[end - len(own):end]
                     order, m = _prefix(level, percent)
@@ -187,6 +188,7 @@ def near_copy_groups(docs: DataFrame, size: int = SIZE, percent: int = PERCENT,
                     keys.append(hashlib.blake2b(raw, digest_size=16).digest())
                     matches.append(m)
                     alone.append(int((level == 1).sum()))
+                    common.append(int(level.sum(dtype=np.int64)))
                     tokens_.append(own[order[place]]), places.append(place), lengths.append(len(place))
                     kept.append(own[level > 1].view(np.int64) if len(place) else None)  # others have no equal anywhere
                 flat = pa.StructArray.from_arrays([pa.array(np.concatenate([np.zeros(0, np.uint64), *tokens_]).view(np.int64)),
@@ -194,15 +196,16 @@ def near_copy_groups(docs: DataFrame, size: int = SIZE, percent: int = PERCENT,
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), flat)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array([len(s) for s in sets], kinds[1]), pa.array(keys, kinds[2]),
-                     pa.array(matches, kinds[3]), pa.array(alone, kinds[4]), lists.cast(kinds[5]), pa.array(kept, kinds[6])], names)
+                     pa.array(matches, kinds[3]), pa.array(alone, kinds[4]), pa.array(common, kinds[5]),
+                     lists.cast(kinds[6]), pa.array(kept, kinds[7])], names)
 
     rows = stored(texts.mapInArrow(prefixes, _PREFIXES), "shingle-prefixes")
     shared.destroy()
     candidates = rows.where("shingles IS NOT NULL")
     sets = candidates.select("set_id", "n", "shingles")
-    postings = stored(candidates.select("set_id", "n", "matches", "alone", "prefix").dropDuplicates(["set_id"])
-                      .select(F.struct("set_id", "n", "matches", "alone").alias("x"), F.explode("prefix").alias("t"))
-                      .select(F.col("t.token").alias("token"), F.struct("x.set_id", "x.n", "x.matches", "x.alone", "t.place").alias("x")), "shingle-postings")
+    postings = stored(candidates.select("set_id", "n", "matches", "alone", "common", "prefix").dropDuplicates(["set_id"])
+                      .select(F.struct("set_id", "n", "matches", "alone", "common").alias("x"), F.explode("prefix").alias("t"))
+                      .select(F.col("t.token").alias("token"), F.struct("x.set_id", "x.n", "x.matches", "x.alone", "x.common", "t.place").alias("x")), "shingle-postings")
 
     links = stored(_links(_pivot_pairs(postings, percent), sets, percent), "shingle-links")
     roots = connected_components(links)

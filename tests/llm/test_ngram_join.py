@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from strata.llm.ngram_join import _cross_pairs, near_copy_groups, one_of_each_group
+from strata.llm.ngram_join import _cross_pairs, _pivot_pairs, near_copy_groups, one_of_each_group
 
 
 def shingles(text, size=5):
@@ -115,3 +115,13 @@ def test_documents_at_the_edge_of_a_group_do_not_meet_all_its_members(spark):
     pairs = _cross_pairs(frame, roots, 75)
     assert pairs.collect() == []
     assert joined_rows(pairs._jdf.queryExecution().executedPlan()) <= len(rows)
+
+
+def test_copies_meet_the_one_that_holds_what_most_copies_hold(spark):
+    """It has more tokens of its own than the others, which share their changes with a few copies each."""
+    others = [f"m{i}".encode() for i in range(30)]
+    rows = [(t, (m, 100, 1, 0, 900, t)) for m in others for t in range(10)]
+    rows += [(t, (b"centre", 100, 1, 5, 1100, t + 5)) for t in range(10)]
+    frame = spark.createDataFrame(rows, "token long, x struct<set_id:binary,n:long,matches:int,alone:int,common:int,place:int>")
+    pairs = {(bytes(r.a), bytes(r.b)) for r in _pivot_pairs(frame, 75).collect()}
+    assert {(b"centre", m) for m in others} <= pairs
