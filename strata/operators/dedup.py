@@ -1,10 +1,13 @@
 """Deduplication operators.
 
+Rows are dealt by their key before they are compared. Comparing them in the tasks
+that read the input would sort or hold a whole file split there, and a split of
+well-compressed files has many millions of rows; shuffled partitions are sized by
+their rows instead.
+
 ``latest_per_key`` keeps the greatest row per key under a total order using
-``max(struct(...))`` in a grouped aggregation. Unlike ``row_number()`` over a
-window, the aggregation is combined on the map side before the shuffle, so a key
-that holds a large share of the rows (a hot key, or the NULL key) is reduced in
-every input task instead of being sorted whole inside one task.
+``max(struct(...))`` in a grouped aggregation. Rows without a key, which can be a
+large share, are reduced where they are read and never meet in one task.
 """
 
 from __future__ import annotations
@@ -35,8 +38,13 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
         else:
             fields.append(o.alias(f"__o{i}"))
     fields += [F.col(c) for c in payload if c not in named]
-    best = F.max(F.struct(*fields)).alias("__best")
-    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"__best.{c}").alias(c) for c in payload])
+    first, *others = keys
+    best = F.max("__row").alias("__best")
+    rows = df.select(*keys, F.struct(*fields).alias("__row"))
+    known = rows.where(F.col(first).isNotNull()).repartition(*keys).groupBy(*keys).agg(best)
+    unknown = (rows.where(F.col(first).isNull()).groupBy(*others).agg(best).where("__best IS NOT NULL")
+               .withColumn(first, F.lit(None).cast(df.schema[first].dataType)))
+    return known.unionByName(unknown).select(*keys, *[F.col(f"__best.{c}").alias(c) for c in payload])
 
 
 def one_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,7 +1,7 @@
 """Silver layer: typed, deduplicated and enriched sales, plus the conformed dimensions.
 
 ``silver_sales`` is one plan: parse the sale key, keep the latest landed row per
-sale id (a map-side-combined aggregation, one shuffle on the sale id), parse the
+sale id (one shuffle on the sale id), parse the
 kept row, then left-join the current customer and product rows. Dimensions are
 broadcast when a count of their extract proves them small, so the fact is not
 shuffled a second time for enrichment.

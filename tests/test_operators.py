@@ -125,3 +125,16 @@ def test_neighbours_and_ranks_agree_on_both_paths(spark):
         a = spark_rows(windows.rank_in_groups(df, ["g"], "v", dense=dense))
         b = spark_rows(windows.rank_in_groups(df, ["g"], "v", dense=dense, max_group_rows=0))
         assert a == b
+
+
+def test_rows_are_dealt_by_key_before_they_are_compared(spark):
+    """A task that reads a large file split must not sort or hold all of it."""
+    df = spark.createDataFrame([(1, 2, "a"), (1, 3, "b"), (None, 1, "c"), (None, 5, None)], "k int, o int, v string")
+    latest = dedup.latest_per_key(df, ["k"], ["o"], ["o", "v"])
+    assert sorted(map(str, latest.collect())) == ["Row(k=1, o=3, v='b')", "Row(k=None, o=5, v=None)"]
+    for out, keys in ((latest, "k"),):
+        plan = out._jdf.queryExecution().sparkPlan().toString()
+        dealt = [line for line in plan.splitlines() if f"hashpartitioning({keys}" in line]
+        below = plan[plan.index(dealt[0]):] if dealt else plan
+        assert "REPARTITION_BY_COL" in below.splitlines()[0]
+        assert "keys=[k" not in below.split("Union")[0]
