@@ -54,4 +54,4 @@ def one_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Remove rows identical in every column (NULL equals NULL)."""
-    return df.distinct()
+    return df.repartition(*df.columns).distinct()

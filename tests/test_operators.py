@@ -132,7 +132,7 @@ def test_rows_are_dealt_by_key_before_they_are_compared(spark):
     df = spark.createDataFrame([(1, 2, "a"), (1, 3, "b"), (None, 1, "c"), (None, 5, None)], "k int, o int, v string")
     latest = dedup.latest_per_key(df, ["k"], ["o"], ["o", "v"])
     assert sorted(map(str, latest.collect())) == ["Row(k=1, o=3, v='b')", "Row(k=None, o=5, v=None)"]
-    for out, keys in ((latest, "k"),):
+    for out, keys in ((latest, "k"), (dedup.distinct_rows(df), "k")):
         plan = out._jdf.queryExecution().sparkPlan().toString()
         dealt = [line for line in plan.splitlines() if f"hashpartitioning({keys}" in line]
         below = plan[plan.index(dealt[0]):] if dealt else plan
