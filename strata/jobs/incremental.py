@@ -80,6 +80,14 @@ FROM sale_landing, m WHERE m.mark IS NULL OR landed_at > m.mark
 
 # ---------------------------------------------------------------- backfill
 
+def rows_of_months(stored: DataFrame, months: DataFrame) -> DataFrame:
+    """Stored rows of the listed months (year, month), read where they lie.
+
+    The few months are broadcast: a shuffle by month would send all rows of a month to one task.
+    """
+    return stored.join(F.broadcast(months), ["year", "month"], "left_semi")
+
+
 def backfill(spark: SparkSession, silver_path: str, table_name: str, recomputed: DataFrame,
              start: date, end: date) -> DataFrame:
     """Replace the silver rows whose sale date is in ``[start, end]`` by ``recomputed`` ones.
@@ -91,7 +99,7 @@ def backfill(spark: SparkSession, silver_path: str, table_name: str, recomputed:
     fresh = recomputed.where(in_range)
     stored = spark.table(table_name).select(*silver.SILVER_COLUMNS)
     months = fresh.select("year", "month").unionByName(stored.where(in_range).select("year", "month")).distinct()
-    kept = stored.join(months, ["year", "month"], "left_semi").where(~F.coalesce(in_range, F.lit(False)))
+    kept = rows_of_months(stored, months).where(~F.coalesce(in_range, F.lit(False)))
     new_rows = incremental.materialise(kept.unionByName(fresh).select(*silver.SILVER_COLUMNS))
     touched = [r.asDict() for r in months.collect()]
     incremental.replace_partitions(spark, table_name, silver_path, new_rows, touched, ["year", "month"])

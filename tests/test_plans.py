@@ -8,7 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from strata.jobs import io, layers, privacy, quality, tables, transforms
+from strata.jobs import incremental, io, layers, privacy, quality, tables, transforms
 from strata.plans import lake
 
 
@@ -88,3 +88,17 @@ def test_large_dimensions_take_a_shuffle_join_with_the_same_rows(spark, sf001):
 
 def test_skewed_sales_are_salted_at_every_size(spark, sf001):
     assert "__salt" in plan_of(transforms.join_skew_salted(spark, sf001))
+
+
+def test_rows_of_a_month_are_not_shuffled_to_one_task(spark):
+    stored = spark.range(1000).selectExpr("id", "2026 AS year", "CAST(id % 3 AS INT) AS month")
+    months = stored.where("month = 1").select("year", "month").distinct()
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = incremental.rows_of_months(stored, months)
+        p = plan_of(rows)
+        assert "BroadcastHashJoin" in p and "SortMergeJoin" not in p
+        assert rows.count() == 333
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
